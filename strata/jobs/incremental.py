@@ -232,3 +232,108 @@ def incremental_daily_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     daily_delete_insert_runs(p, source, _dt.datetime(2024, 1, 2), _dt.datetime(2024, 4, 1))
     daily_delete_insert_runs(p, source, _dt.datetime(2024, 4, 2), _dt.datetime(2024, 9, 1))
     return p.store.read(TABLE)
+
+
+# Reference SQL (DuckDB dialect, source tables as views under their own names)
+# stating what the jobs above return.
+
+ALL_VISITS_SQL = "SELECT * FROM visits"
+
+ROWS_AFTER_MARK_SQL = """
+SELECT * FROM visits
+WHERE loaded_at > (SELECT max(loaded_at) FROM visits WHERE loaded_at < TIMESTAMP '2024-06-01')
+"""
+
+DAY_PARTITIONS_REPLACED_SQL = """
+WITH t AS (SELECT *, CAST(last_visit_date AS DATE) AS visit_day FROM visits WHERE loaded_at < TIMESTAMP '2024-06-01'),
+     b AS (SELECT *, CAST(last_visit_date AS DATE) AS visit_day FROM visits WHERE loaded_at >= TIMESTAMP '2024-06-01')
+SELECT * FROM t WHERE visit_day NOT IN (SELECT visit_day FROM b)
+UNION ALL SELECT * FROM b
+"""
+
+LISTED_DAYS_REPLACED_SQL = """
+WITH t AS (SELECT *, CAST(last_visit_date AS DATE) AS visit_day FROM visits WHERE loaded_at < TIMESTAMP '2024-06-01'),
+     b AS (SELECT *, CAST(last_visit_date AS DATE) AS visit_day FROM visits WHERE loaded_at >= TIMESTAMP '2024-06-01')
+SELECT * FROM t WHERE visit_day NOT IN (DATE '2024-05-30', DATE '2024-05-31')
+UNION ALL SELECT * FROM b
+"""
+
+MONTH_CHANNEL_PARTITIONS_KEPT_SQL = """
+SELECT visit_id, CAST(date_trunc('month', last_visit_date) AS DATE) AS visit_month, channel, amount
+FROM visits
+WHERE NOT coalesce(
+    (CAST(date_trunc('month', last_visit_date) AS DATE) = DATE '2024-01-01' AND channel IN ('test', 'unknown'))
+    OR (CAST(date_trunc('month', last_visit_date) AS DATE) = DATE '2024-02-01' AND channel IS NULL), false)
+"""
+
+CORRECTED_VISITS_SQL = """
+SELECT * FROM visits t WHERE loaded_at < TIMESTAMP '2024-06-01'
+  AND visit_id NOT IN (SELECT visit_id FROM visits WHERE loaded_at >= TIMESTAMP '2024-06-01')
+UNION ALL SELECT * FROM visits WHERE loaded_at >= TIMESTAMP '2024-06-01'
+"""
+
+PLACE_REPLACED_SQL = """
+SELECT * FROM visits t WHERE loaded_at < TIMESTAMP '2024-07-01'
+  AND NOT EXISTS (SELECT 1 FROM visits b WHERE b.loaded_at >= TIMESTAMP '2024-07-01'
+                  AND b.state = t.state AND b.county = t.county AND b.city = t.city)
+UNION ALL SELECT * FROM visits WHERE loaded_at >= TIMESTAMP '2024-07-01'
+"""
+
+SHIELDED_CORRECTIONS_SQL = """
+SELECT * FROM visits t WHERE loaded_at < TIMESTAMP '2024-06-01'
+  AND NOT (visit_id IN (SELECT visit_id FROM visits WHERE loaded_at >= TIMESTAMP '2024-06-01')
+           AND last_visit_date >= TIMESTAMP '2024-05-01')
+UNION ALL SELECT * FROM visits WHERE loaded_at >= TIMESTAMP '2024-06-01'
+"""
+
+DRIFTED_COLUMNS_SQL = """
+SELECT * FROM (VALUES ('session_ms', 'added', 'bigint', NULL), ('referrer', 'removed', NULL, 'string'),
+                      ('pages', 'retyped', 'bigint', 'int')) AS t(column_name, change, source_type, target_type)
+"""
+
+MERGED_LATEST_SQL = """
+WITH t AS (SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY visit_id ORDER BY loaded_at DESC) AS rn
+                                       FROM visits WHERE loaded_at < TIMESTAMP '2024-06-01') WHERE rn = 1),
+     b AS (SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY visit_id ORDER BY loaded_at DESC) AS rn
+                                       FROM visits WHERE loaded_at >= TIMESTAMP '2024-06-01') WHERE rn = 1)
+SELECT * FROM t WHERE visit_id NOT IN (SELECT visit_id FROM b)
+UNION ALL SELECT * FROM b
+"""
+
+WIDENED_APPEND_SQL = """
+SELECT *, CAST(NULL AS BIGINT) AS session_ms FROM visits WHERE loaded_at < TIMESTAMP '2024-06-01'
+UNION ALL
+SELECT * REPLACE (CAST(NULL AS VARCHAR) AS referrer), CAST(pages AS BIGINT) * 1000 AS session_ms
+FROM visits WHERE loaded_at >= TIMESTAMP '2024-06-01'
+"""
+
+REPLACED_ROWS_SQL = """
+SELECT visit_id, account_id, last_visit_date, loaded_at, channel, amount FROM visits
+WHERE loaded_at < TIMESTAMP '2024-06-01'
+  AND visit_id IN (SELECT visit_id FROM visits WHERE loaded_at >= TIMESTAMP '2024-06-01')
+"""
+
+BATCH_PARTITIONS_SQL = """
+SELECT DISTINCT CAST(last_visit_date AS DATE) AS visit_day, channel FROM visits
+WHERE loaded_at >= TIMESTAMP '2024-06-01'
+"""
+
+CORRECTED_REVENUE_SQL = """
+SELECT CAST(date_trunc('month', last_visit_date) AS DATE) AS visit_month, channel, count(*) AS n_visits,
+       CAST(sum(amount) AS DECIMAL(22,2)) AS revenue
+FROM (""" + CORRECTED_VISITS_SQL + """) GROUP BY 1, 2
+"""
+
+LOOKBACK_DAYS_SQL = """
+SELECT visit_id, account_id, last_visit_date, loaded_at, channel, amount, CAST(last_visit_date AS DATE) AS visit_day
+FROM visits
+WHERE loaded_at < least(CAST(last_visit_date AS DATE) + INTERVAL 7 DAY, TIMESTAMP '2024-07-01')
+  AND CAST(last_visit_date AS DATE) < DATE '2024-07-01'
+"""
+
+LATEST_LOAD_DAY_SQL = """
+SELECT * EXCLUDE (last_day) FROM (
+  SELECT *, max(CAST(loaded_at AS DATE)) OVER (PARTITION BY visit_id) AS last_day FROM visits
+  WHERE loaded_at < TIMESTAMP '2024-09-01')
+WHERE CAST(loaded_at AS DATE) = last_day
+"""

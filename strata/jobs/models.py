@@ -121,3 +121,39 @@ def constraint_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
     except NotNullViolation:
         pass
     return null_counts(p.store.read(MODEL), NOT_NULL_COLUMNS)
+
+
+# Reference SQL (DuckDB dialect, source tables as views under their own names)
+# stating what the jobs above return.
+
+VISIT_MODEL_ROWS_SQL = """
+SELECT visit_id, account_id, lower(trim(state)) AS state, county, city, last_visit_date,
+       CAST(last_visit_date AS DATE) AS visit_day, loaded_at, channel, amount, is_bot
+FROM visits
+"""
+
+DAILY_VISITS_BY_STATE_SQL = """
+SELECT CAST(last_visit_date AS DATE) AS visit_day, lower(trim(state)) AS state, count(*) AS n_visits,
+       count(DISTINCT account_id) AS n_accounts, CAST(sum(amount) AS DECIMAL(22,2)) AS total_amount
+FROM visits GROUP BY 1, 2
+"""
+
+EMPTY_MODEL_SQL = VISIT_MODEL_ROWS_SQL + " WHERE false"
+
+TEST_CHANNEL_ZEROED_SQL = """
+SELECT visit_id, account_id, lower(trim(state)) AS state, county, city, last_visit_date,
+       CAST(last_visit_date AS DATE) AS visit_day, loaded_at, channel,
+       CASE WHEN channel = 'test' THEN CAST(0 AS DECIMAL(12,2)) ELSE amount END AS amount, is_bot
+FROM visits
+"""
+
+CONTRACTED_VISITS_SQL = """
+SELECT visit_id, CAST(last_visit_date AS DATE) AS visit_day, account_id, channel, amount FROM visits
+"""
+
+NOT_NULL_COUNTS_SQL = """
+SELECT 'visit_id' AS column_name, count(*) FILTER (WHERE visit_id IS NULL) AS null_rows FROM visits
+UNION ALL SELECT 'account_id', count(*) FILTER (WHERE account_id IS NULL) FROM visits
+UNION ALL SELECT 'city', count(*) FILTER (WHERE city IS NULL) FROM visits
+UNION ALL SELECT 'amount', count(*) FILTER (WHERE amount IS NULL) FROM visits
+"""

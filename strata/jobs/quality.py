@@ -138,3 +138,105 @@ def data_test_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     for s in summaries[1:]:
         out = out.unionByName(s)
     return out
+
+
+# Reference SQL (DuckDB dialect, source tables as views under their own names)
+# stating what the jobs above return.
+
+NULL_AMOUNT_TEST_SQL = """
+SELECT count(*) AS failures, CASE WHEN count(*) != 0 THEN 'true' ELSE 'false' END AS should_warn,
+       CASE WHEN count(*) > 1000 THEN 'true' ELSE 'false' END AS should_error
+FROM visits WHERE amount IS NULL
+"""
+
+CAPPED_NULL_AMOUNT_TEST_SQL = """
+SELECT count(*) AS failures, CASE WHEN count(*) != 0 THEN 'true' ELSE 'false' END AS should_warn,
+       CASE WHEN count(*) > 3 THEN 'true' ELSE 'false' END AS should_error
+FROM (SELECT * FROM visits WHERE amount IS NULL LIMIT 50)
+"""
+
+LATE_ARRIVAL_TEST_SQL = """
+SELECT count(*) AS failures, CASE WHEN count(*) != 0 THEN 'true' ELSE 'false' END AS should_warn,
+       CASE WHEN count(*) != 0 THEN 'true' ELSE 'false' END AS should_error
+FROM visits WHERE epoch_us(loaded_at) - epoch_us(last_visit_date) > 604800000000
+"""
+
+UNACCEPTED_CHANNELS_SQL = """
+SELECT channel AS value_field, count(*) AS n_records FROM visits
+WHERE channel IS NOT NULL AND channel NOT IN ('web', 'app', 'email', 'partner') GROUP BY 1
+"""
+
+REPEATED_VISIT_IDS_SQL = """
+SELECT visit_id, count(*) AS n_records FROM visits GROUP BY 1 HAVING count(*) > 1
+"""
+
+UNACCEPTED_CHANNEL_ROWS_SQL = """
+SELECT visit_id, account_id, last_visit_date, loaded_at, channel, amount FROM visits
+WHERE channel IS NOT NULL AND channel NOT IN ('web', 'app', 'email', 'partner')
+"""
+
+_LEGACY_NO_MATCH = """
+NOT EXISTS (SELECT 1 FROM {other} o WHERE o.visit_id IS NOT DISTINCT FROM s.visit_id
+  AND o.account_id IS NOT DISTINCT FROM s.account_id AND o.state IS NOT DISTINCT FROM s.state
+  AND o.county IS NOT DISTINCT FROM s.county AND o.city IS NOT DISTINCT FROM s.city
+  AND o.last_visit_date IS NOT DISTINCT FROM s.last_visit_date AND o.amount IS NOT DISTINCT FROM s.amount)
+"""
+
+_LEGACY_SIDES = """
+WITH a AS (SELECT visit_id, account_id, state, county, city, last_visit_date, amount FROM visits
+           WHERE loaded_at < TIMESTAMP '2024-06-01'),
+     b AS (SELECT visit_id, account_id, state, county, city, last_visit_date, amount FROM legacy_visits)
+"""
+
+LEGACY_RECONCILIATION_SQL = _LEGACY_SIDES + """
+SELECT (SELECT count(*) FROM a) - (SELECT count(*) FROM b) AS row_count_difference,
+       (SELECT count(*) FROM a s WHERE """ + _LEGACY_NO_MATCH.format(other="b") + """)
+     + (SELECT count(*) FROM b s WHERE """ + _LEGACY_NO_MATCH.format(other="a") + """) AS num_mismatched
+"""
+
+LEGACY_RECONCILIATION_BY_DAY_SQL = _LEGACY_SIDES + """,
+     da AS (SELECT CAST(last_visit_date AS DATE) AS d, count(*) AS n,
+                   count(*) FILTER (WHERE """ + _LEGACY_NO_MATCH.format(other="b") + """) AS only
+            FROM a s GROUP BY 1),
+     db AS (SELECT CAST(last_visit_date AS DATE) AS d, count(*) AS n,
+                   count(*) FILTER (WHERE """ + _LEGACY_NO_MATCH.format(other="a") + """) AS only
+            FROM b s GROUP BY 1)
+SELECT coalesce(da.d, db.d) AS visit_day, coalesce(da.n, 0) AS rows_a, coalesce(db.n, 0) AS rows_b,
+       coalesce(da.only, 0) AS only_a, coalesce(db.only, 0) AS only_b
+FROM da FULL OUTER JOIN db ON da.d = db.d
+"""
+
+SOURCE_AGES_SQL = """
+WITH m AS (SELECT 'visits' AS source_name, max(loaded_at) AS max_loaded_at FROM visits
+           UNION ALL SELECT 'member_changes', max(ingested_at) FROM member_changes),
+     g AS (SELECT *, CAST(floor((epoch_us(TIMESTAMP '2024-09-01') - epoch_us(max_loaded_at)) / 1000000) AS BIGINT)
+                     AS age_seconds FROM m)
+SELECT source_name, max_loaded_at, age_seconds,
+       CASE WHEN age_seconds > 21 * 86400 THEN 'error' WHEN age_seconds > 7 * 86400 THEN 'warn' ELSE 'pass' END AS status
+FROM g
+"""
+
+CONSTRAINT_VIOLATIONS_SQL = """
+SELECT 'pk_visit_id' AS constraint_name, count(*) AS violations FROM visits
+WHERE visit_id IS NULL OR visit_id IN (SELECT visit_id FROM visits GROUP BY 1 HAVING count(*) > 1)
+UNION ALL
+SELECT 'fk_account_id', count(*) FROM visits
+WHERE account_id IS NOT NULL AND account_id NOT IN (SELECT account_id FROM accounts)
+UNION ALL
+SELECT 'ck_amount_range', count(*) FROM visits WHERE amount < -100000 OR amount > 100000
+"""
+
+TEST_SUITE_SQL = """
+WITH c AS (
+  SELECT 'not_null_visit_id' AS test_name, (SELECT count(*) FROM visits WHERE visit_id IS NULL) AS failures
+  UNION ALL SELECT 'not_null_amount', (SELECT count(*) FROM visits WHERE amount IS NULL)
+  UNION ALL SELECT 'unique_visit_id', (SELECT count(*) FROM (SELECT visit_id FROM visits GROUP BY 1 HAVING count(*) > 1))
+  UNION ALL SELECT 'accepted_values_channel', (SELECT count(DISTINCT channel) FROM visits
+                                               WHERE channel NOT IN ('web', 'app', 'email', 'partner'))
+  UNION ALL SELECT 'relationships_account_id', (SELECT count(*) FROM visits WHERE account_id IS NOT NULL
+                                                AND account_id NOT IN (SELECT account_id FROM accounts))
+  UNION ALL SELECT 'late_arrivals', (SELECT count(*) FROM visits
+                                     WHERE epoch_us(loaded_at) - epoch_us(last_visit_date) > 604800000000))
+SELECT test_name, failures, CASE WHEN failures != 0 THEN 'true' ELSE 'false' END AS should_warn,
+       CASE WHEN failures != 0 THEN 'true' ELSE 'false' END AS should_error FROM c
+"""
