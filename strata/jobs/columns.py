@@ -184,9 +184,9 @@ def split_part_column(spark: SparkSession, data_dir: str) -> DataFrame:
 # stating what the jobs above return.
 
 FOLLOWUP_TIMES_SQL = """
-SELECT visit_id, last_visit_date, make_timestamp(epoch_us(last_visit_date) + 30 * 86400 * 1000000) AS plus_30_days,
+SELECT visit_id, last_visit_date, make_timestamp(epoch_us(last_visit_date) + CAST(2592000000000 AS BIGINT)) AS plus_30_days,
        last_visit_date + INTERVAL 1 MONTH AS plus_1_month,
-       make_timestamp(epoch_us(last_visit_date) - 2 * 3600 * 1000000) AS minus_2_hours
+       make_timestamp(epoch_us(last_visit_date) - CAST(7200000000 AS BIGINT)) AS minus_2_hours
 FROM visits
 """
 

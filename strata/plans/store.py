@@ -84,6 +84,9 @@ class TableStore:
     def __init__(self, spark: SparkSession, database: Database):
         self.spark = spark
         self.db = database
+        # Layout of the tables this store wrote, so that writes need no
+        # catalog round trip to learn it: name -> (partition_by, cluster_by, type).
+        self._layout: dict[str, tuple[list[str], list[str], str]] = {}
 
     # -- lookup -----------------------------------------------------------------
     def qualified(self, name: str) -> str:
@@ -106,6 +109,8 @@ class TableStore:
         return self.read(name).schema
 
     def partition_columns(self, name: str) -> list[str]:
+        if name in self._layout:
+            return list(self._layout[name][0])
         cols = self.spark.catalog.listColumns(f"{self.db.name}.{name}")
         return [c.name for c in cols if c.isPartition]
 
@@ -114,9 +119,16 @@ class TableStore:
         return {r["key"]: r["value"] for r in rows}
 
     def cluster_columns(self, name: str) -> list[str]:
+        if name in self._layout:
+            return list(self._layout[name][1])
         raw = self.properties(name).get(_PROP_CLUSTER, "")
         return [c for c in raw.split(",") if c]
 
+    def table_type(self, name: str) -> str:
+        if name in self._layout:
+            return self._layout[name][2]
+        return self.properties(name).get(_PROP_TYPE, "fact")
+
     def list_partitions(self, name: str) -> list[str]:
         return [r[0] for r in self.spark.sql(f"SHOW PARTITIONS {self.qualified(name)}").collect()]
 
@@ -128,14 +140,15 @@ class TableStore:
             self.spark.sql(f"DROP VIEW IF EXISTS {self.qualified(name)}")
         elif kind == "table":
             self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(name)}")
-
-    def _repair(self, name: str) -> None:
-        if self.partition_columns(name):
-            self.spark.sql(f"MSCK REPAIR TABLE {self.qualified(name)} SYNC PARTITIONS")
+        self._layout.pop(name, None)
 
     def _rename(self, src: str, dst: str) -> None:
+        parts = self.partition_columns(src)
         self.spark.sql(f"ALTER TABLE {self.qualified(src)} RENAME TO {self.qualified(dst)}")
-        self._repair(dst)
+        if src in self._layout:
+            self._layout[dst] = self._layout.pop(src)
+        if parts:
+            self.spark.sql(f"MSCK REPAIR TABLE {self.qualified(dst)} SYNC PARTITIONS")
 
     def _swap_in(self, staged: str, name: str) -> None:
         """Put a fully written staging table in place of ``name``."""
@@ -172,6 +185,7 @@ class TableStore:
         props = {_PROP_TYPE: table_type, _PROP_CLUSTER: ",".join(cluster_by)}
         text = ", ".join(f"'{k}' = '{v}'" for k, v in props.items())
         self.spark.sql(f"ALTER TABLE {self.qualified(name)} SET TBLPROPERTIES ({text})")
+        self._layout[name] = (list(partition_by), list(cluster_by), table_type)
 
     def build_table(
         self,
@@ -220,7 +234,7 @@ class TableStore:
             df,
             partition_by=self.partition_columns(name),
             cluster_by=self.cluster_columns(name),
-            table_type=self.properties(name).get(_PROP_TYPE, "fact"),
+            table_type=self.table_type(name),
         )
 
     # -- incremental writes -------------------------------------------------------
