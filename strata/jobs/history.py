@@ -61,12 +61,12 @@ def snapshot_merge_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     _runs(p, MONTHLY_RUNS[:-1], strategy="timestamp", hard_deletes=True)
     run = MONTHLY_RUNS[-1]
     source = members_at(p.read("member_changes"), run)
-    history, changes = snapshot_change_set(
+    _, changes = snapshot_change_set(
         p.store, HISTORY, source, KEY, TRACKED, run, strategy="timestamp", hard_deletes=True
     )
     staged_name, staged = p.store.stage(changes, "changes")
-    apply_change_set(p.store, HISTORY, p.store.read(HISTORY), staged)
-    out = apply_change_set(p.store, HISTORY, p.store.read(HISTORY), staged)
+    apply_change_set(p.store, HISTORY, staged, run)
+    out = apply_change_set(p.store, HISTORY, staged, run)
     p.store.drop(staged_name)
     return out
 

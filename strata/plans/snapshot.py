@@ -1,9 +1,15 @@
 """The snapshot materialization: keep type-2 history in a stored table.
 
-``run_snapshot`` computes one run's change set against the stored history
-and merges it, writing the history back through a staged rewrite. The run
-time is an argument, never read from the clock, so runs are reproducible and
-can be replayed.
+The history table is partitioned by ``closed_by_run``: the time of the run
+that closed a version, NULL while it is open. Closed versions never change,
+so a run writes only two partitions in one dynamic-overwrite job: the open
+versions (at most one per key) and the versions this run closed. A run
+therefore costs in proportion to the number of keys, not to the length of the
+history, and it commits all or nothing: a failed run leaves the history as it
+was, and re-running it is safe.
+
+The run time is an argument, never read from the clock, so runs are
+reproducible and can be replayed.
 """
 
 from __future__ import annotations
@@ -11,12 +17,14 @@ from __future__ import annotations
 import datetime as _dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from strata.operators import history as h
 from strata.plans.store import TableStore
 
+CLOSED_BY = "closed_by_run"
+
 
 def history_schema_frame(source: DataFrame, tracked: Sequence[str]) -> DataFrame:
     """An empty history: the tracked columns, then updated_at, valid_from, valid_to, scd_id."""
@@ -29,6 +37,11 @@ def history_schema_frame(source: DataFrame, tracked: Sequence[str]) -> DataFrame
     )
 
 
+def read_history(store: TableStore, name: str) -> DataFrame:
+    """All versions, without the partition column."""
+    return store.read(name).drop(CLOSED_BY)
+
+
 def snapshot_change_set(
     store: TableStore,
     name: str,
@@ -38,20 +51,58 @@ def snapshot_change_set(
     run_ts: _dt.datetime,
     **options,
 ) -> tuple[DataFrame, DataFrame]:
-    """(history, change set) of one run; the history is empty when the table is absent."""
+    """(open versions, change set) of one run; both start empty when the table is absent."""
     if store.kind(name) == "table":
-        history = store.read(name)
+        open_ = store.read(name).where(F.col(CLOSED_BY).isNull()).drop(CLOSED_BY)
     else:
-        history = history_schema_frame(source, tracked)
-    return history, h.snapshot_changes(history, source, key, tracked, run_ts, **options)
+        open_ = history_schema_frame(source, tracked)
+    return open_, h.snapshot_changes(open_, source, key, tracked, run_ts, **options)
 
 
-def apply_change_set(store: TableStore, name: str, history: DataFrame, changes: DataFrame) -> DataFrame:
-    """Merge a change set into the stored history and write it back."""
-    merged = h.merge_changes(history, changes)
-    if store.kind(name) == "table":
-        return store.rewrite(name, merged)
-    return store.build_table(name, merged)
+def apply_change_set(store: TableStore, name: str, changes: DataFrame, run_ts: _dt.datetime | None = None) -> DataFrame:
+    """Merge a change set into the stored history; returns the history.
+
+    Named open versions are closed, inserts whose version id is new are
+    added; closed versions are never touched, so applying a change set twice
+    changes nothing. ``run_ts`` labels the partition of the versions closed
+    here (by default the latest closing time in the change set).
+    """
+    inserts = changes.where(F.col("change_type") == "insert").dropDuplicates(["scd_id"])
+    meta = ["updated_at", "valid_from", "valid_to", "scd_id"]
+    if store.kind(name) != "table":
+        order = [c for c in changes.columns if c != "change_type" and c not in meta]
+        rows = inserts.select(*order, *meta, F.lit(None).cast("timestamp_ntz").alias(CLOSED_BY))
+        store.build_table(name, rows, partition_by=CLOSED_BY)
+        return read_history(store, name)
+
+    stored = store.read(name)
+    columns = [c for c in stored.columns if c != CLOSED_BY]
+    open_ = stored.where(F.col(CLOSED_BY).isNull()).drop(CLOSED_BY)
+    closes = (
+        changes.where(F.col("change_type").isin("update", "delete"))
+        .groupBy("scd_id").agg(F.min("valid_to").alias("__close"))
+        .withColumnRenamed("scd_id", "__x_id")
+    )
+    label = F.lit(str(run_ts)).cast("timestamp_ntz") if run_ts is not None else F.max("__close").over(Window.partitionBy())
+    closed_now = open_.join(closes, F.col("scd_id") == F.col("__x_id")).select(
+        *[F.col("__close").alias(c) if c == "valid_to" else F.col(f"`{c}`") for c in columns],
+        label.alias(CLOSED_BY),
+    )
+    still_open = open_.join(closes, F.col("scd_id") == F.col("__x_id"), "left_anti").select(
+        *columns, F.lit(None).cast("timestamp_ntz").alias(CLOSED_BY)
+    )
+    known = stored.select(F.col("scd_id").alias("__k_id"))
+    fresh = inserts.join(known, F.col("scd_id") == F.col("__k_id"), "left_anti").select(
+        *columns, F.lit(None).cast("timestamp_ntz").alias(CLOSED_BY)
+    )
+    rows = still_open.unionByName(fresh).unionByName(closed_now)
+    # Count the open versions while writing them: if none remain, the open
+    # partition is not rewritten by the overwrite and must be dropped.
+    seen = Observation("snapshot_open_rows")
+    store.overwrite_partitions(name, rows.observe(seen, F.count_if(F.col(CLOSED_BY).isNull()).alias("n_open")))
+    if seen.get["n_open"] == 0:
+        store.drop_partitions(name, [{CLOSED_BY: None}])
+    return read_history(store, name)
 
 
 def run_snapshot(
@@ -67,8 +118,8 @@ def run_snapshot(
     hard_deletes: bool = False,
 ) -> DataFrame:
     """One snapshot run at ``run_ts``; returns the stored history."""
-    history, changes = snapshot_change_set(
+    _, changes = snapshot_change_set(
         store, name, source, key, tracked, run_ts,
         strategy=strategy, updated_at=updated_at, check_cols=check_cols, hard_deletes=hard_deletes,
     )
-    return apply_change_set(store, name, history, changes)
+    return apply_change_set(store, name, changes, run_ts)

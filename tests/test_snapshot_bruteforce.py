@@ -55,3 +55,11 @@ def test_snapshot_matches_replay(spark, small_data, job, hard, strategy):
     got = sorted((tuple(r[t] for t in TRACKED) + (r["valid_from"], r["valid_to"]) for r in out.collect()), key=repr)
     assert got == want
     assert out.select("scd_id").distinct().count() == out.count()
+
+
+def test_replayed_change_set_changes_nothing(spark, small_data):
+    replayed = history.snapshot_merge_replay(spark, small_data)
+    final = history.snapshot_hard_delete(spark, small_data)
+    cols = [*TRACKED, "updated_at", "valid_from", "valid_to", "scd_id"]
+    assert sorted(map(tuple, replayed.select(*cols).collect()), key=repr) == sorted(
+        map(tuple, final.select(*cols).collect()), key=repr)
