@@ -94,6 +94,8 @@ class TableStore:
 
     def kind(self, name: str) -> str | None:
         """``'table'``, ``'view'`` or ``None`` when nothing has that name."""
+        if name in self._layout:
+            return "table"
         if not self.spark.catalog.tableExists(f"{self.db.name}.{name}"):
             return None
         t = self.spark.catalog.getTable(f"{self.db.name}.{name}")
@@ -243,6 +245,8 @@ class TableStore:
         align_to(df, self.schema(name)).write.insertInto(self.qualified(name))
 
     def _check_dynamic(self, name: str) -> None:
+        if name in self._layout:
+            return  # created here, always with dynamic partition overwrite
         rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.qualified(name)}").collect()
         storage = " ".join(str(r["data_type"]) for r in rows if r["col_name"] == "Storage Properties")
         if "partitionOverwriteMode=dynamic" not in storage:
