@@ -209,15 +209,18 @@ def daily_delete_insert_runs(p: Project, source: DataFrame, first: _dt.datetime,
     """Run the incremental build at every midnight from ``first`` to ``last``.
 
     Each run takes the rows loaded after the stored table's high-water mark and
-    before the run time, and applies them by delete+insert on visit_id. All
+    before the run time, and applies them by delete+insert on visit_id. The
+    table is partitioned by visit day, so a run rewrites only the days its
+    batch touches (the days of its rows and of the rows they replace). All
     state lives in the stored table, so a restarted job resumes where it left.
     """
     run = first
     while run <= last:
-        before = source.where(F.col("loaded_at") < ntz(run))
+        before = _with_day(source.where(F.col("loaded_at") < ntz(run)))
         batch = new_input(p.store, TABLE, before, "loaded_at")
         if not (p.store.exists(TABLE) and batch.isEmpty()):
-            run_incremental(p.store, TABLE, batch, strategy="delete+insert", unique_key="visit_id")
+            run_incremental(p.store, TABLE, batch, strategy="delete+insert", unique_key="visit_id",
+                            partition_by="visit_day", stage_batch=False)
         run += _dt.timedelta(days=1)
 
 
@@ -231,7 +234,7 @@ def incremental_daily_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     source = p.read("visits")
     daily_delete_insert_runs(p, source, _dt.datetime(2024, 1, 2), _dt.datetime(2024, 4, 1))
     daily_delete_insert_runs(p, source, _dt.datetime(2024, 4, 2), _dt.datetime(2024, 9, 1))
-    return p.store.read(TABLE)
+    return p.store.read(TABLE).select(*VISIT_COLUMNS)
 
 
 # Reference SQL (DuckDB dialect, source tables as views under their own names)

@@ -23,7 +23,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from strata.operators import incremental as ops
@@ -54,15 +54,36 @@ def new_input(store: TableStore, name: str, source: DataFrame, column: str) -> D
     return ops.new_rows(source, target, column)
 
 
+def _partition_filter(parts: Sequence[str], values: Sequence[dict]) -> Column:
+    """A literal predicate selecting exactly the listed partitions (prunes the scan)."""
+    terms = [
+        reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.lit(v[c])) for c in parts])
+        for v in values
+    ]
+    return reduce(lambda a, b: a | b, terms)
+
+
 def _touched_delete_insert(
     store: TableStore,
     name: str,
     batch: DataFrame,
     keys: Sequence[str],
     predicates: str | Column | Sequence[str | Column] | None,
+    stage_batch: bool = True,
 ) -> None:
+    """Delete+insert that rewrites only the partitions it touches.
+
+    Touched partitions are those of the batch plus those holding the rows it
+    replaces (a key can move between partitions); finding the latter reads
+    only the key and partition columns. The touched partitions are then
+    rewritten in one dynamic-overwrite job that reads them (Spark replaces
+    partition directories only at commit), and partitions left empty are
+    dropped.
+    """
     parts = store.partition_columns(name)
-    stage_batch, batch = store.stage(batch, "batch")
+    staged_name = None
+    if stage_batch:
+        staged_name, batch = store.stage(batch, "batch")
     try:
         target = store.read(name)
         matched = ops.rows_to_replace(target, batch, keys, predicates)
@@ -70,20 +91,17 @@ def _touched_delete_insert(
         touched = partition_values(touched_df, parts)
         if not touched:
             return
-        sel = touched_df.select(*[F.col(c).alias(f"__p{i}") for i, c in enumerate(parts)])
-        cond = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"__p{i}")) for i, c in enumerate(parts)])
-        inside = target.join(sel, cond, "left_semi")
+        inside = target.where(_partition_filter(parts, touched))
         rewritten = ops.delete_insert(inside, batch, keys, predicates)
-        stage_rows, staged = store.stage(rewritten, "rows")
-        try:
-            remaining = partition_values(staged, parts)
-            emptied = [p for p in touched if p not in remaining]
-            store.overwrite_partitions(name, staged)
-            store.drop_partitions(name, emptied)
-        finally:
-            store.drop(stage_rows)
+        seen = Observation("touched_partitions")
+        observed = rewritten.observe(seen, F.collect_set(F.struct(*parts)).alias("written"))
+        store.overwrite_partitions(name, observed)
+        written = [r.asDict() for r in seen.get["written"]]
+        emptied = [v for v in touched if v not in written]
+        store.drop_partitions(name, emptied)
     finally:
-        store.drop(stage_batch)
+        if staged_name:
+            store.drop(staged_name)
 
 
 def run_incremental(
@@ -98,8 +116,13 @@ def run_incremental(
     predicates: str | Column | Sequence[str | Column] | None = None,
     full_refresh: bool = False,
     on_schema_change: str = "fail",
+    stage_batch: bool = True,
 ) -> DataFrame:
-    """Apply one incremental run of ``model`` to the table ``name``; return the table."""
+    """Apply one incremental run of ``model`` to the table ``name``; return the table.
+
+    ``stage_batch`` writes a batch that is read more than once to a scratch
+    table first; turn it off only when the batch does not read the target.
+    """
     strategy = check_strategy(strategy)
     if on_schema_change not in ("fail", "append_new_columns"):
         raise ValueError(f"unknown on_schema_change {on_schema_change!r}")
@@ -120,19 +143,19 @@ def run_incremental(
         store.append(name, model)
     elif strategy == "delete+insert":
         if store.partition_columns(name):
-            _touched_delete_insert(store, name, model, keys, predicates)
+            _touched_delete_insert(store, name, model, keys, predicates, stage_batch)
         else:
             store.rewrite(name, ops.delete_insert(store.read(name), model, keys, predicates))
     elif strategy == "insert_overwrite":
         if not store.partition_columns(name):
             raise ValueError(f"insert_overwrite needs a partitioned table; {name} has no partition_by")
         if partitions:
-            stage_batch, batch = store.stage(model, "batch")
+            staged_name, batch = store.stage(model, "batch")
             try:
                 store.drop_partitions(name, partitions)
                 store.append(name, batch)
             finally:
-                store.drop(stage_batch)
+                store.drop(staged_name)
         else:
             store.overwrite_partitions(name, model)
     else:
