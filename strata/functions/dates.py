@@ -88,6 +88,21 @@ def date_spine(spark: SparkSession, datepart: str, start: _dt.date | str, end: _
     return spine.where(F.col("period_start") < F.lit(e).cast("timestamp_ntz"))
 
 
+def current_timestamp() -> Column:
+    """The query's start time as a zoned timestamp."""
+    return F.current_timestamp()
+
+
+def current_timestamp_ntz() -> Column:
+    """The query's start time in the session time zone, without zone."""
+    return F.localtimestamp()
+
+
+def current_timestamp_utc() -> Column:
+    """The query's start time in UTC, without zone."""
+    return F.to_utc_timestamp(F.current_timestamp(), F.current_timezone()).cast("timestamp_ntz")
+
+
 def generate_series(spark: SparkSession, upper: int) -> DataFrame:
     """Integers 1 to ``upper`` inclusive, in column ``generated_number``."""
     return spark.range(1, upper + 1).withColumnRenamed("id", "generated_number")
