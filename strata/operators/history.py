@@ -52,16 +52,6 @@ def latest_rows(df: DataFrame, key: Sequence[str], order: Sequence[str]) -> Data
     return df.groupBy(*key).agg(F.max(packed).alias("__r")).select(*key, "__r.*").select(*df.columns)
 
 
-def empty_history(source_schema_df: DataFrame) -> DataFrame:
-    """An empty history with the source's columns and the version columns."""
-    return source_schema_df.limit(0).select(
-        *source_schema_df.columns,
-        F.lit(None).cast("timestamp_ntz").alias("valid_from"),
-        F.lit(None).cast("timestamp_ntz").alias("valid_to"),
-        F.lit(None).cast("string").alias("scd_id"),
-    )
-
-
 def snapshot_changes(
     history: DataFrame,
     source: DataFrame,

@@ -4,7 +4,6 @@ from pyspark.sql import functions as F
 
 from strata import functions as sf
 from strata.operators.rollup import first_n_joined
-from tests.conftest import rows
 
 UNITS = ["second", "minute", "hour", "day", "week", "month", "quarter", "year"]
 
