@@ -13,6 +13,7 @@ from strata.functions.dates import (
     date_trunc,
     dateadd,
     datediff,
+    elapsed_micros,
     generate_series,
     intervals_between,
     last_day,
@@ -34,7 +35,7 @@ from strata.functions.strings import (
 
 __all__ = [
     "any_value", "array_append", "array_concat", "array_construct", "bool_or", "cast_bool_to_text",
-    "concat", "current_timestamp", "current_timestamp_ntz", "current_timestamp_utc", "date_spine", "date_trunc", "dateadd", "datediff", "generate_series", "hash_text",
+    "concat", "current_timestamp", "current_timestamp_ntz", "current_timestamp_utc", "date_spine", "date_trunc", "dateadd", "datediff", "elapsed_micros", "generate_series", "hash_text",
     "intervals_between", "last_day", "length", "listagg", "listagg_limit", "listagg_ordered",
     "null_safe_equals", "period_start", "position", "regex_prefix_match", "replace", "right",
     "safe_cast", "split_part",

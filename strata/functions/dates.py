@@ -55,12 +55,56 @@ def last_day(value: Column | str, datepart: str = "month") -> Column:
     return F.date_sub(F.add_months(F.trunc(d, unit), months), 1)
 
 
+# Length of the fixed units in microseconds; weeks count from a Monday.
+_UNIT_MICROS = {"second": 1_000_000, "minute": 60_000_000, "hour": 3_600_000_000, "day": 86_400_000_000,
+                "week": 7 * 86_400_000_000}
+_MONDAY_EPOCH = "1970-01-05 00:00:00"
+
+
+def wall_clock_micros(value: Column | str) -> Column:
+    """Microseconds from 1970-01-01 00:00:00 to a timestamp without zone, read from its fields.
+
+    Field arithmetic never consults the session time zone, so differences of
+    these values are exact elapsed wall-clock time even across daylight-saving
+    changes of the session's zone.
+    """
+    v = _col(value).cast("timestamp_ntz")
+    days = F.datediff(v.cast("date"), F.lit("1970-01-01").cast("date")).cast("bigint")
+    seconds = days * 86400 + F.hour(v) * 3600 + F.minute(v) * 60
+    fraction = (F.date_part(F.lit("SECOND"), v) * 1_000_000).cast("bigint")
+    return seconds * 1_000_000 + fraction
+
+
+def elapsed_micros(start: Column | str, end: Column | str) -> Column:
+    """Wall-clock microseconds from ``start`` to ``end`` (zone independent)."""
+    return wall_clock_micros(end) - wall_clock_micros(start)
+
+
+def _micros_since(value: Column, origin: str) -> Column:
+    return wall_clock_micros(value) - wall_clock_micros(F.lit(origin))
+
+
+def _period_index(value: Column, unit: str) -> Column:
+    """The number of the unit period holding ``value``, counted without any time zone."""
+    if unit in _UNIT_MICROS:
+        origin = _MONDAY_EPOCH if unit == "week" else "1970-01-01 00:00:00"
+        return F.floor(_micros_since(value, origin) / F.lit(_UNIT_MICROS[unit]))
+    year, month = F.year(value), F.month(value)
+    if unit == "month":
+        return year * 12 + month
+    if unit == "quarter":
+        return year * 4 + F.floor((month - 1) / 3)
+    return year
+
+
 def datediff(first: Column | str, second: Column | str, datepart: str) -> Column:
-    """Number of ``datepart`` boundaries crossed from ``first`` to ``second``."""
+    """Number of ``datepart`` boundaries crossed from ``first`` to ``second``.
+
+    Computed from wall-clock fields and microsecond offsets, so the result does
+    not depend on the session time zone or its daylight-saving gaps.
+    """
     unit = _unit(datepart)
-    a = F.date_trunc(unit, _col(first)).cast("timestamp_ntz")
-    b = F.date_trunc(unit, _col(second)).cast("timestamp_ntz")
-    return F.timestamp_diff(unit.upper(), a, b)
+    return (_period_index(_col(second), unit) - _period_index(_col(first), unit)).cast("bigint")
 
 
 def intervals_between(start: Column | str, end: Column | str, datepart: str) -> Column:

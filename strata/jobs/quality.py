@@ -7,6 +7,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strata.functions.dates import elapsed_micros
 from strata.jobs.common import CORRECTIONS_FROM, LEGACY_COLUMNS, Project
 from strata.operators import quality as q
 
@@ -32,7 +33,7 @@ def test_limit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def late_arrivals(model: DataFrame) -> DataFrame:
     """Visits loaded more than seven days after they happened."""
-    delay = F.unix_micros(F.col("loaded_at").cast("timestamp")) - F.unix_micros(F.col("last_visit_date").cast("timestamp"))
+    delay = elapsed_micros("last_visit_date", "loaded_at")
     return model.where(delay > LATE_AFTER_SECONDS * 1_000_000)
 
 

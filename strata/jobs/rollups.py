@@ -95,7 +95,7 @@ def distinct_accounts_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_delay_hours() -> F.Column:
-    micros = F.unix_micros(F.col("loaded_at").cast("timestamp")) - F.unix_micros(F.col("last_visit_date").cast("timestamp"))
+    micros = sf.elapsed_micros("last_visit_date", "loaded_at")
     return micros / F.lit(3_600_000_000.0)
 
 

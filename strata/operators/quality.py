@@ -16,6 +16,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from strata.functions.dates import elapsed_micros
+
 
 def test_summary(
     failing: DataFrame,
@@ -134,9 +136,7 @@ def freshness(
     """One row: source_name, max_loaded_at, age_seconds (floor) and status."""
     as_of_col = F.lit(as_of.isoformat(sep=" ")).cast("timestamp_ntz")
     newest = df.agg(F.max(loaded_at).alias("max_loaded_at"))
-    age = F.floor(
-        (F.unix_micros(as_of_col.cast("timestamp")) - F.unix_micros(F.col("max_loaded_at").cast("timestamp"))) / 1_000_000
-    ).cast("bigint")
+    age = F.floor(elapsed_micros(F.col("max_loaded_at"), as_of_col) / 1_000_000).cast("bigint")
     status = (
         F.when(F.col("age_seconds") > int(error_after.total_seconds()), F.lit("error"))
         .when(F.col("age_seconds") > int(warn_after.total_seconds()), F.lit("warn"))

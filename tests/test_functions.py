@@ -88,3 +88,17 @@ def test_first_n_joined_caps_each_group(spark):
     df = spark.createDataFrame([("s", c) for c in "dcbae"] + [("t", "z"), ("t", None)], "g string, c string")
     out = {r["g"]: (r["joined"], r["n_listed"]) for r in first_n_joined(df, ["g"], "c", 3, ", ").collect()}
     assert out == {"s": ("a, b, c", 3), "t": ("z", 1)}
+
+
+def test_datediff_ignores_session_daylight_saving(spark):
+    # 2024-03-10 02:30 does not exist in New York; zone-less values must still count exactly.
+    df = spark.createDataFrame([(dt.datetime(2024, 3, 10, 1, 59, 59), dt.datetime(2024, 3, 10, 2, 30, 0))],
+                               "a timestamp_ntz, b timestamp_ntz")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        (r,) = df.select(sf.datediff("a", "b", "second").alias("s"), sf.datediff("a", "b", "hour").alias("h"),
+                         sf.elapsed_micros("a", "b").alias("us")).collect()
+        assert (r["s"], r["h"], r["us"]) == (1801, 1, 1801 * 1_000_000)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
