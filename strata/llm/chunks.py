@@ -13,6 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,9 +23,9 @@ from strata.llm.words import raw_bytes, slices, span_hashes
 BOUNDARY_BITS = 4
 #: A boundary needs this many bytes without one before it, so runs of one character stay whole.
 LEAST_GAP = 4
-#: A longer stretch without boundaries is also cut where its own least hash stands, as
-#: text that repeats a few words over and over may hold no boundary at all.
-LONG_GAP = 128
+#: A longer stretch without boundaries is also cut at every hash that is the least of so
+#: many nearby, as text that repeats a few words over and over may hold no boundary at all.
+LONG_GAP, NEARBY = 128, 33
 #: Chunks under one digest.
 TOGETHER = 3
 #: Shortest repeated passage, in bytes, that is reported. The ends of a passage, up to
@@ -46,13 +47,17 @@ def boundaries(data: np.ndarray) -> np.ndarray:
         before = rolled[:-k] << np.uint16(k)
         rolled[k:] += before
     ends = np.flatnonzero(rolled >> np.uint16(16 - BOUNDARY_BITS) == 0) + 1
+    ends = ends[np.diff(ends, prepend=-LEAST_GAP) >= LEAST_GAP]
     edges = np.concatenate([[0], ends, [len(data)]])
     more = [ends]
     for at in np.flatnonzero(np.diff(edges) > LONG_GAP):
         inside = rolled[edges[at] + 16 : edges[at + 1]]
-        more.append(np.flatnonzero(inside == inside.min()) + edges[at] + 17)
-    ends = np.sort(np.concatenate(more))
-    ends = ends[np.diff(ends, prepend=-LEAST_GAP) >= LEAST_GAP]
+        around = sliding_window_view(inside, NEARBY).min(axis=1)
+        least = np.flatnonzero(inside[NEARBY // 2 : NEARBY // 2 + len(around)] == around)
+        # Where the least hashes are a short period apart, any few periods are as good as the next.
+        step = -(-LEAST_GAP // int(np.diff(least).min())) if len(least) > 1 else 1
+        more.append(least[::step] + edges[at] + 17 + NEARBY // 2)
+    ends = np.unique(np.concatenate(more))
     ends = ends[ends < len(data)]
     return ends[data[ends] & 0xC0 != 0x80]  # not inside a character
 
