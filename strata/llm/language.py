@@ -179,7 +179,7 @@ def identify_languages(docs: DataFrame, text: Column, declared: Column, host: Co
     score = scorer(logs, _likelihoods(guesses, "declared", size), _likelihoods(guesses, "suffix", size))
     scored = rows.withColumn("scores", score(*evidence)).join(priors, "host")
     total = F.zip_with("scores", "prior", lambda s, p: s + F.log(p))
-    blank = F.coalesce(F.trim("text"), F.lit("")) == ""
+    blank = ~F.coalesce(F.col("text").rlike(r"\S"), F.lit(False))
     scored = scored.select("row", blank.alias("blank"), total.alias("total")).withColumn("most", F.array_max("total"))
     place = F.array_position("total", F.col("most")).cast("int")
     share = 1 / F.aggregate("total", F.lit(0.0), lambda a, x: a + F.exp(x - F.col("most")))
