@@ -26,7 +26,7 @@ from strata.llm.storage import saved
 from strata.llm.words import mix, slices, span_hashes, split_words
 
 #: Bytes of text in a block, and fewest blocks.
-BLOCK_BYTES = 12 << 20
+BLOCK_BYTES = 8 << 20
 LEAST_BLOCKS = 8
 #: Share of blocks, and of training documents, that the weights are learned on.
 TUNING_SHARE = 10
