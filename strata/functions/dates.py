@@ -34,24 +34,35 @@ def dateadd(datepart: str, interval: int | Column, value: Column | str) -> Colum
 
 
 def date_trunc(datepart: str, value: Column | str) -> Column:
-    """Start of the enclosing period, as a timestamp without zone."""
-    return F.date_trunc(_unit(datepart), _col(value)).cast("timestamp_ntz")
+    """Start of the enclosing period, as a timestamp without zone.
+
+    Built from the value's own date and clock fields, so the session time zone plays no part.
+    """
+    unit, v = _unit(datepart), _col(value).cast("timestamp_ntz")
+    if unit not in ("hour", "minute", "second"):
+        return period_start(unit, v).cast("timestamp_ntz")
+    minute = F.minute(v) if unit != "hour" else F.lit(0)
+    second = F.second(v) if unit == "second" else F.lit(0)
+    return F.make_timestamp_ntz(F.year(v), F.month(v), F.day(v), F.hour(v), minute, second)
 
 
 def period_start(datepart: str, value: Column | str) -> Column:
     """Start of the enclosing period as a date."""
-    return F.date_trunc(_unit(datepart), _col(value)).cast("date")
+    unit, day = _unit(datepart), _col(value).cast("date")
+    return F.trunc(day, unit) if unit in ("week", "month", "quarter", "year") else day
 
 
 def last_day(value: Column | str, datepart: str = "month") -> Column:
-    """Last date of the enclosing month, quarter or year."""
+    """Last date of the enclosing day, week (to Sunday), month, quarter or year."""
     unit = _unit(datepart)
     d = _col(value).cast("date")
+    if unit in ("day", "week"):
+        return F.date_add(period_start(unit, d), 6 if unit == "week" else 0)
     if unit == "month":
         return F.last_day(d)
     months = {"quarter": 3, "year": 12}.get(unit)
     if months is None:
-        raise ValueError(f"last_day supports month, quarter and year, not {datepart!r}")
+        raise ValueError(f"last_day supports day, week, month, quarter and year, not {datepart!r}")
     return F.date_sub(F.add_months(F.trunc(d, unit), months), 1)
 
 
@@ -88,7 +99,8 @@ def _period_index(value: Column, unit: str) -> Column:
     """The number of the unit period holding ``value``, counted without any time zone."""
     if unit in _UNIT_MICROS:
         origin = _MONDAY_EPOCH if unit == "week" else "1970-01-01 00:00:00"
-        return F.floor(_micros_since(value, origin) / F.lit(_UNIT_MICROS[unit]))
+        since, size = _micros_since(value, origin), F.lit(_UNIT_MICROS[unit]).cast("bigint")
+        return F.call_function("div", since - F.pmod(since, size), size)
     year, month = F.year(value), F.month(value)
     if unit == "month":
         return year * 12 + month
@@ -123,7 +135,7 @@ def date_spine(spark: SparkSession, datepart: str, start: _dt.date | str, end: _
     count = spark.range(1).select(
         F.timestamp_diff(unit.upper(), F.lit(s).cast("timestamp_ntz"), F.lit(e).cast("timestamp_ntz")).alias("n")
     ).first()["n"]
-    count = max(int(count or 0), 0)
+    count = int(count) + 1 if count is not None and count >= 0 else 0  # with a last, partial period
     base = F.lit(s).cast("timestamp_ntz")
     spine = spark.range(0, count).select(
         F.timestamp_add(unit.upper(), F.col("id").cast("int"), base).alias("period_start"),

@@ -42,9 +42,11 @@ def replace(string_text: Column | str, search: str | Column, replacement: str |
 
 
 def right(string_text: Column | str, length_expression: int | Column) -> Column:
-    """Last n characters; 0 gives ''."""
+    """Last n characters; 0 gives '', and a negative n the text from that place on."""
     n = length_expression if isinstance(length_expression, Column) else F.lit(length_expression)
-    return F.when(n == 0, F.lit("")).otherwise(F.right(_col(string_text), n))
+    return F.when(n == 0, F.lit("")).when(n < 0, F.substr(_col(string_text), -n)).otherwise(
+        F.right(_col(string_text), n)
+    )
 
 
 def split_part(string_text: Column | str, delimiter_text: str | Column, part_number: int | Column) -> Column:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from strata.jobs.common import CORRECTIONS_FROM, VISIT_COLUMNS, Project, ntz
 from strata.operators import incremental as ops
+from strata.plans.run_log import current_rows, high_water_mark, log_run
 from strata.plans.incremental import new_input, run_incremental
 from strata.plans.schema import SchemaDriftError, changes_frame, schema_changes
 
@@ -206,20 +207,16 @@ def late_rows_lookback_overwrite(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def daily_delete_insert_runs(p: Project, source: DataFrame, first: _dt.datetime, last: _dt.datetime) -> None:
-    """Run the incremental build at every midnight from ``first`` to ``last``.
+    """One delete+insert run at each midnight from ``first`` to ``last``.
 
-    Each run takes the rows loaded after the stored table's high-water mark and
-    before the run time, and applies them by delete+insert on visit_id. The
-    table is partitioned by visit day, so a run rewrites only the days its
-    batch touches (the days of its rows and of the rows they replace). All
-    state lives in the stored table, so a restarted job resumes where it left.
+    Each run takes the rows loaded since the stored table's newest one. All
+    state lives in that table, so a restarted job resumes where it left.
     """
     run = first
     while run <= last:
-        before = _with_day(source.where(F.col("loaded_at") < ntz(run)))
-        batch = new_input(p.store, TABLE, before, "loaded_at")
-        run_incremental(p.store, TABLE, batch, strategy="delete+insert", unique_key="visit_id",
-                        partition_by="visit_day", stage_batch=False)
+        mark = high_water_mark(p.store, TABLE, "loaded_at")
+        batch = source.where(F.col("loaded_at") < ntz(run))
+        log_run(p.store, TABLE, batch if mark is None else batch.where(F.col("loaded_at") > ntz(mark)), run)
         run += _dt.timedelta(days=1)
 
 
@@ -233,7 +230,7 @@ def incremental_daily_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     source = p.read("visits")
     daily_delete_insert_runs(p, source, _dt.datetime(2024, 1, 2), _dt.datetime(2024, 4, 1))
     daily_delete_insert_runs(p, source, _dt.datetime(2024, 4, 2), _dt.datetime(2024, 9, 1))
-    return p.store.read(TABLE).select(*VISIT_COLUMNS)
+    return current_rows(p.store, TABLE, ["visit_id"]).select(*VISIT_COLUMNS)
 
 
 # Reference SQL (DuckDB dialect, source tables as views under their own names)

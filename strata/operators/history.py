@@ -36,8 +36,11 @@ META = ["updated_at", "valid_from", "valid_to", "scd_id"]
 
 
 def scd_id(key: Sequence[str], valid_from: Column) -> Column:
-    """Deterministic version id: MD5 of the key values and valid_from."""
-    parts = [F.coalesce(F.col(k).cast("string"), F.lit("")) for k in key]
+    """Deterministic version id: MD5 of the key values and valid_from.
+
+    Separators inside a key are escaped, and NULL is unlike any text, so different keys never share an id.
+    """
+    parts = [F.coalesce(F.regexp_replace(F.col(k).cast("string"), r"([\\|])", r"\\$1"), F.lit("\\N")) for k in key]
     return F.md5(F.concat_ws("|", *parts, F.coalesce(valid_from.cast("string"), F.lit(""))))
 
 
@@ -52,6 +55,16 @@ def latest_rows(df: DataFrame, key: Sequence[str], order: Sequence[str]) -> Data
     return df.groupBy(*key).agg(F.max(packed).alias("__r")).select(*key, "__r.*").select(*df.columns)
 
 
+def one_row_per_key(source: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows as they are; a key that two of them share is an error when the result is used."""
+    rest = F.struct(*[F.col(f"`{c}`") for c in source.columns if c not in key])
+    grouped = source.groupBy(*key).agg(F.first(rest).alias("__row"), F.count(F.lit(1)).alias("__n"))
+    names = F.concat_ws(", ", *[F.col(k).cast("string") for k in key])
+    message = F.concat(F.lit("the snapshot source has several rows for the key "), names)
+    row = F.when(F.col("__n") > 1, F.raise_error(message)).otherwise(F.col("__row"))
+    return grouped.select(*key, row.alias("__row")).select(*key, "__row.*").select(*source.columns)
+
+
 def snapshot_changes(
     history: DataFrame,
     source: DataFrame,
@@ -71,6 +84,7 @@ def snapshot_changes(
     version columns (for inserts).
     """
     run = F.lit(run_ts.isoformat(sep=" ")).cast("timestamp_ntz")
+    source = one_row_per_key(source, key)
     open_ = history.where(F.col("valid_to").isNull())
     o = open_.select(
         *[F.col(k).alias(f"__o_{k}") for k in key],

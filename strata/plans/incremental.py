@@ -104,6 +104,34 @@ def _touched_delete_insert(
             store.drop(staged_name)
 
 
+def _overwrite_listed(store: TableStore, name: str, model: DataFrame, partitions: Sequence[dict]) -> None:
+    """Empty the listed partitions and insert the whole batch.
+
+    One overwrite writes every partition that the batch has rows for, with the
+    old rows of those that aren't listed. Listed partitions without new rows
+    are dropped after it, so a failure leaves the old rows in place.
+    """
+    parts = store.partition_columns(name)
+    staged_name, batch = store.stage(model, "batch")
+    try:
+        touched = partition_values(batch, parts)
+        if touched:
+            types = store.schema(name)
+            listed = reduce(
+                lambda a, b: a | b,
+                [
+                    reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.lit(v).cast(types[c].dataType)) for c, v in spec.items()])
+                    for spec in partitions
+                ],
+            )
+            kept = store.read(name).where(_partition_filter(parts, touched) & ~listed)
+            store.overwrite_partitions(name, kept.unionByName(batch))
+        gone = [spec for spec in partitions if not any(all(str(t[c]) == str(v) for c, v in spec.items()) for t in touched)]
+        store.drop_partitions(name, gone)
+    finally:
+        store.drop(staged_name)
+
+
 def run_incremental(
     store: TableStore,
     name: str,
@@ -150,12 +178,7 @@ def run_incremental(
         if not store.partition_columns(name):
             raise ValueError(f"insert_overwrite needs a partitioned table; {name} has no partition_by")
         if partitions:
-            staged_name, batch = store.stage(model, "batch")
-            try:
-                store.drop_partitions(name, partitions)
-                store.append(name, batch)
-            finally:
-                store.drop(staged_name)
+            _overwrite_listed(store, name, model, partitions)
         else:
             store.overwrite_partitions(name, model)
     else:

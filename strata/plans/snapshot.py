@@ -17,7 +17,7 @@ from __future__ import annotations
 import datetime as _dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Observation, Window
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from strata.operators import history as h
@@ -83,7 +83,9 @@ def apply_change_set(store: TableStore, name: str, changes: DataFrame, run_ts: _
         .groupBy("scd_id").agg(F.min("valid_to").alias("__close"))
         .withColumnRenamed("scd_id", "__x_id")
     )
-    label = F.lit(str(run_ts)).cast("timestamp_ntz") if run_ts is not None else F.max("__close").over(Window.partitionBy())
+    if run_ts is None:
+        run_ts = closes.agg(F.max("__close")).first()[0]
+    label = F.lit(str(run_ts) if run_ts is not None else None).cast("timestamp_ntz")
     closed_now = open_.join(closes, F.col("scd_id") == F.col("__x_id")).select(
         *[F.col("__close").alias(c) if c == "valid_to" else F.col(f"`{c}`") for c in columns],
         label.alias(CLOSED_BY),
@@ -95,7 +97,9 @@ def apply_change_set(store: TableStore, name: str, changes: DataFrame, run_ts: _
     fresh = inserts.join(known, F.col("scd_id") == F.col("__k_id"), "left_anti").select(
         *columns, F.lit(None).cast("timestamp_ntz").alias(CLOSED_BY)
     )
-    rows = still_open.unionByName(fresh).unionByName(closed_now)
+    # A run may be repeated with rows that came late: what it closed before stays closed.
+    closed_before = stored.where(F.col(CLOSED_BY) == label)
+    rows = still_open.unionByName(fresh).unionByName(closed_now).unionByName(closed_before)
     # Count the open versions while writing them: if none remain, the open
     # partition is not rewritten by the overwrite and must be dropped.
     seen = Observation("snapshot_open_rows")

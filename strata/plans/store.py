@@ -40,6 +40,9 @@ from strata.plans.workspace import Database
 _PROP_CLUSTER = "strata.cluster_by"
 _PROP_TYPE = "strata.table_type"
 
+#: How empty text is written in a partition column.
+EMPTY_TEXT = "__EMPTY_TEXT__"
+
 
 def _as_list(cols: str | Sequence[str] | None) -> list[str]:
     if cols is None:
@@ -66,16 +69,28 @@ def sql_literal(value: object) -> str:
 
 
 def laid_out(df: DataFrame, partition_by: Sequence[str], cluster_by: Sequence[str]) -> DataFrame:
-    """Arrange rows for writing: range-partition and sort on the primary index.
+    """Arrange rows for a full build: range-partition and sort on the primary index.
 
     Rows are range-partitioned on the partition columns followed by the
     cluster columns, then sorted within each task, so every written file holds
-    one directory partition's narrow slice of the cluster key.
+    one directory partition's narrow slice of the cluster key. A hash of the
+    row comes last in the range, so a key with very many rows is split.
     """
     keys = [*partition_by, *cluster_by]
     if not cluster_by:
-        return df
-    return df.repartitionByRange(*keys).sortWithinPartitions(*keys)
+        return gathered(df, partition_by, cluster_by)
+    return df.repartitionByRange(*keys, F.xxhash64(*[F.col(f"`{c}`") for c in df.columns])).sortWithinPartitions(*keys)
+
+
+def gathered(df: DataFrame, partition_by: Sequence[str], cluster_by: Sequence[str]) -> DataFrame:
+    """Arrange a batch for writing: each partition's rows in as few files as their size asks for.
+
+    The rebalance hint brings a partition's rows together and lets adaptive
+    execution split large partitions and join small ones.
+    """
+    if not partition_by:
+        return df.sortWithinPartitions(*cluster_by) if cluster_by else df
+    return df.hint("rebalance", *partition_by).sortWithinPartitions(*partition_by, *cluster_by)
 
 
 class TableStore:
@@ -105,7 +120,10 @@ class TableStore:
         return self.kind(name) is not None
 
     def read(self, name: str) -> DataFrame:
-        return self.spark.table(self.qualified(name))
+        table = self.spark.table(self.qualified(name))
+        layout = self._layout.get(name)
+        texts = [c for c in (layout[0] if layout else []) if isinstance(table.schema[c].dataType, T.StringType)]
+        return table.withColumns({c: F.when(F.col(c) == EMPTY_TEXT, "").otherwise(F.col(c)) for c in texts}) if texts else table
 
     def schema(self, name: str) -> T.StructType:
         return self.read(name).schema
@@ -179,7 +197,7 @@ class TableStore:
         cluster_by: Sequence[str],
         table_type: str,
     ) -> None:
-        writer = laid_out(df, partition_by, cluster_by).write.format("parquet").mode("errorifexists")
+        writer = self._stored(laid_out(df, partition_by, cluster_by), partition_by).write.format("parquet").mode("errorifexists")
         writer = writer.option("partitionOverwriteMode", "dynamic")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
@@ -216,10 +234,19 @@ class TableStore:
         return self.read(name)
 
     def build_view(self, name: str, select_sql: str) -> DataFrame:
-        """Create or replace a view; a table of that name is dropped first."""
-        if self.kind(name) == "table":
-            self.drop(name)
-        self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(name)} AS {select_sql}")
+        """Create or replace a view; a table of that name goes once the view exists."""
+        self.spark.sql(select_sql)  # analysed only: bad SQL fails here and changes nothing
+        aside = f"{name}__old_{uuid.uuid4().hex[:8]}" if self.kind(name) == "table" else None
+        if aside:
+            self._rename(name, aside)
+        try:
+            self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(name)} AS {select_sql}")
+        except Exception:
+            if aside:
+                self._rename(aside, name)
+            raise
+        if aside:
+            self.drop(aside)
         return self.read(name)
 
     def move(self, src: str, dst: str, cluster_by: str | Sequence[str] | None = None,
@@ -242,7 +269,18 @@ class TableStore:
     # -- incremental writes -------------------------------------------------------
     def append(self, name: str, df: DataFrame) -> None:
         """Insert every row of ``df``, matching columns by name."""
-        align_to(df, self.schema(name)).write.insertInto(self.qualified(name))
+        self._arranged(name, df).write.insertInto(self.qualified(name))
+
+    def _arranged(self, name: str, df: DataFrame) -> DataFrame:
+        """A batch with the table's columns and layout."""
+        parts = self.partition_columns(name)
+        return self._stored(gathered(align_to(df, self.schema(name)), parts, self.cluster_columns(name)), parts)
+
+    @staticmethod
+    def _stored(df: DataFrame, parts: Sequence[str]) -> DataFrame:
+        """Empty text in partition columns under a name of its own, as folders can't tell it from NULL."""
+        texts = [c for c in parts if isinstance(df.schema[c].dataType, T.StringType)]
+        return df.withColumns({c: F.when(F.col(c) == "", EMPTY_TEXT).otherwise(F.col(c)) for c in texts}) if texts else df
 
     def _check_dynamic(self, name: str) -> None:
         if name in self._layout:
@@ -260,7 +298,7 @@ class TableStore:
         if not self.partition_columns(name):
             raise ValueError(f"table {name} is not partitioned; insert_overwrite needs partition_by")
         self._check_dynamic(name)
-        align_to(df, self.schema(name)).write.insertInto(self.qualified(name), overwrite=True)
+        self._arranged(name, df).write.insertInto(self.qualified(name), overwrite=True)
 
     def drop_partitions(self, name: str, specs: Sequence[Mapping[str, object]]) -> None:
         """Drop listed partitions, single or multi-column; missing ones are ignored.
@@ -277,7 +315,8 @@ class TableStore:
             unknown = set(lower) - {c.lower() for c in part_cols}
             if unknown:
                 raise ValueError(f"not partition columns of {name}: {sorted(unknown)}")
-            body = ", ".join(f"`{c}` = {sql_literal(lower[c.lower()])}" for c in part_cols if c.lower() in lower)
+            stored = {k: EMPTY_TEXT if v == "" else v for k, v in lower.items()}
+            body = ", ".join(f"`{c}` = {sql_literal(stored[c.lower()])}" for c in part_cols if c.lower() in stored)
             clauses.append(f"PARTITION ({body})")
         self.spark.sql(f"ALTER TABLE {self.qualified(name)} DROP IF EXISTS {', '.join(clauses)}")
 
