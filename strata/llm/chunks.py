@@ -17,6 +17,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from strata.llm.storage import saved
 from strata.llm.words import raw_bytes, slices, span_hashes
 
 #: Bits of the hash that have to be zero at a boundary: one in 16 bytes is one.
@@ -133,7 +134,8 @@ def repeated_passages(docs: DataFrame, *, id_col: str = "doc_id", text_col: str
     """
     chunks = chunk_texts(docs.where(docs[id_col].isNotNull()), id_col=id_col, text_col=text_col)
     shared = chunks.groupBy("digest").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-    shared = shared.where(F.col("first") < F.col("last")).select("digest", "first")
+    # Written first, so that the join below can split a digest that very many documents share.
+    shared = saved(shared.where(F.col("first") < F.col("last")).select("digest", "first"), "shared_digests")
     spans = chunks.join(shared, "digest").groupBy("doc_id")
     spans = spans.agg(F.sort_array(F.collect_set(F.struct("start", "end", "first"))).alias("found"))
     passages = spans.select("doc_id", F.inline(_passages(F.col("found"))))
