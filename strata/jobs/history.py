@@ -55,6 +55,22 @@ def snapshot_hard_delete(spark: SparkSession, data_dir: str) -> DataFrame:
     return _runs(Project(spark, data_dir, "snapshot_hard_delete"), MONTHLY_RUNS, strategy="timestamp", hard_deletes=True)
 
 
+def snapshot_check_hard_delete(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly check-strategy snapshots that also close versions of members who left."""
+    return _runs(
+        Project(spark, data_dir, "snapshot_check_hard_delete"), MONTHLY_RUNS, strategy="check", check_cols=CHECKED, hard_deletes=True
+    )
+
+
+def visits_member_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each visit with the tier and state that its member had when it happened."""
+    p = Project(spark, data_dir, "visits_member_as_of")
+    log = h.latest_rows(p.read("member_changes").where("updated_at is not null"), [*KEY, "updated_at"], ["ingested_at"])
+    visits = p.read("visits").select("visit_id", "loaded_at", "account_id", "last_visit_date", "amount")
+    picked = {"member_tier": "tier", "member_state": "state", "version_from": "valid_from"}
+    return h.version_at(visits, h.change_versions(log, KEY, TRACKED), KEY, "last_visit_date", picked)
+
+
 def snapshot_merge_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the last run's change set twice; the second application changes nothing."""
     p = Project(spark, data_dir, "snapshot_merge_replay")
@@ -85,3 +101,16 @@ def snapshot_daily_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     p = Project(spark, data_dir, "snapshot_daily_runs")
     _runs(p, _daily(_dt.datetime(2024, 1, 1), _dt.datetime(2024, 3, 31)), strategy="timestamp", hard_deletes=True)
     return _runs(p, _daily(_dt.datetime(2024, 4, 1), _dt.datetime(2024, 7, 1)), strategy="timestamp", hard_deletes=True)
+
+
+# Reference SQL (DuckDB dialect, source tables as views under their own names).
+
+MEMBER_AT_VISIT_SQL = """
+WITH l AS (SELECT *, row_number() OVER (PARTITION BY account_id, updated_at ORDER BY ingested_at DESC) AS rn
+           FROM member_changes WHERE updated_at IS NOT NULL),
+     v AS (SELECT *, lead(updated_at) OVER (PARTITION BY account_id ORDER BY updated_at) AS nxt FROM l WHERE rn = 1)
+SELECT t.visit_id, t.loaded_at, t.account_id, t.last_visit_date, t.amount, v.tier AS member_tier, v.state AS member_state,
+       v.updated_at AS version_from
+FROM visits t LEFT JOIN v ON v.account_id = t.account_id AND v.op != 'delete' AND v.updated_at <= t.last_visit_date
+  AND (v.nxt IS NULL OR t.last_visit_date < v.nxt)
+"""

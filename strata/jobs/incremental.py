@@ -186,6 +186,28 @@ def correction_revenue_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return revenue_by_month_channel(table)
 
 
+def apply_redates(p: Project) -> DataFrame:
+    """Replace visits whose time was corrected, in a table partitioned by the day of the visit.
+
+    The corrections come in two batches. Each rewrites the days that its rows
+    have and had, and no others.
+    """
+    columns = ["visit_id", "account_id", "last_visit_date", "loaded_at", "channel", "amount"]
+    redates = _with_day(p.read("visit_redates").select(*columns))
+    second = F.col("loaded_at") >= ntz("2024-08-25 00:00:00")
+    for batch in (redates.where(~second), redates.where(second)):
+        run_incremental(p.store, TABLE, batch, strategy="delete+insert", unique_key="visit_id")
+    return p.store.read(TABLE)
+
+
+def incremental_partitioned_delete_insert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All visits by day, after two batches of corrected visit times."""
+    p = Project(spark, data_dir, "incremental_partitioned_delete_insert")
+    visits = p.read("visits").select("visit_id", "account_id", "last_visit_date", "loaded_at", "channel", "amount")
+    p.store.build_table(TABLE, _with_day(visits), partition_by="visit_day")
+    return apply_redates(p)
+
+
 def late_rows_lookback_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the last seven visit days every midnight by dynamic partition overwrite.
 
@@ -336,3 +358,13 @@ SELECT * EXCLUDE (last_day) FROM (
   WHERE loaded_at < TIMESTAMP '2024-09-01')
 WHERE CAST(loaded_at AS DATE) = last_day
 """
+
+REDATED_VISITS_SQL = """
+WITH r AS (SELECT *, loaded_at >= TIMESTAMP '2024-08-25' AS second FROM visit_redates),
+     t AS (SELECT visit_id, account_id, last_visit_date, loaded_at, channel, amount FROM visits
+           WHERE visit_id NOT IN (SELECT visit_id FROM r)
+           UNION ALL
+           SELECT visit_id, account_id, last_visit_date, loaded_at, channel, amount FROM r
+           WHERE second OR visit_id NOT IN (SELECT visit_id FROM r WHERE second))
+SELECT *, CAST(last_visit_date AS DATE) AS visit_day FROM t
+"""

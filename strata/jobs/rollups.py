@@ -94,6 +94,24 @@ def distinct_accounts_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily.unionByName(total)
 
 
+def rollup_distinct_maintain(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct accounts per day, kept current by merging each load's sketches into the stored ones.
+
+    A load's rows are read once, when they arrive.
+    """
+    p = Project(spark, data_dir, "rollup_distinct_maintain")
+    name, starts = "visit_day_account_sketches", [_dt.datetime(2024, m, 1) for m in (5, 6, 7)]
+
+    def sketched(rows: DataFrame) -> DataFrame:
+        return ru.distinct_sketches(rows, [visit_day().alias("visit_day")], "account_id")
+
+    p.store.build_table(name, sketched(p.visits_before(starts[0])))
+    for start, end in zip(starts, [*starts[1:], None]):
+        load = p.visits_from(start) if end is None else p.visits_from(start).where(F.col("loaded_at") < ntz(end))
+        p.store.rewrite(name, ru.merge_sketches(p.store.read(name), sketched(load), ["visit_day"]))
+    return p.store.read(name).select("visit_day", ru.estimate().alias("approx_accounts"))
+
+
 def load_delay_hours() -> F.Column:
     micros = sf.elapsed_micros("last_visit_date", "loaded_at")
     return micros / F.lit(3_600_000_000.0)

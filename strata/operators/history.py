@@ -29,7 +29,7 @@ import datetime as _dt
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 META = ["updated_at", "valid_from", "valid_to", "scd_id"]
@@ -93,7 +93,8 @@ def snapshot_changes(
         *[F.col(c).alias(f"__o_{c}") for c in (check_cols or [])],
     )
     cond = reduce(lambda a, b: a & b, [F.col(k) == F.col(f"__o_{k}") for k in key])
-    joined = source.join(o, cond, "left")
+    joined = source.withColumn("__present", F.lit(True)).join(o, cond, "full" if hard_deletes else "left")
+    present = F.col("__present").isNotNull()
     has_open = F.col("__o_scd_id").isNotNull()
 
     if strategy == "timestamp":
@@ -108,34 +109,48 @@ def snapshot_changes(
     else:
         raise ValueError(f"unknown snapshot strategy {strategy!r}")
 
-    starts = joined.where(~has_open | changed)
-    inserts = starts.select(
-        F.lit("insert").alias("change_type"),
-        scd_id(key, new_from).alias("scd_id"),
-        F.lit(None).cast("timestamp_ntz").alias("valid_to"),
+    def change(kind: str, id_: Column, closed: Column, version: dict[str, Column]) -> Column:
+        fields = {"change_type": F.lit(kind), "scd_id": id_, "valid_to": closed.cast("timestamp_ntz"), **version}
+        return F.struct(*[value.alias(name) for name, value in fields.items()])
+
+    stamp = new_from.cast("timestamp_ntz")
+    version = {**{c: F.col(c) for c in tracked}, "updated_at": stamp, "valid_from": stamp}
+    types = {**{c: source.schema[c].dataType for c in tracked}, "updated_at": "timestamp_ntz", "valid_from": "timestamp_ntz"}
+    blank = {c: F.lit(None).cast(t) for c, t in types.items()}
+    start = F.when(present & (~has_open | changed), change("insert", scd_id(key, new_from), F.lit(None), version))
+    close = F.when(present & changed, change("update", F.col("__o_scd_id"), new_from, blank)).when(
+        ~present, change("delete", F.col("__o_scd_id"), run, blank)
+    )
+    return joined.select(F.explode(F.array_compact(F.array(start, close))).alias("change")).select("change.*")
+
+
+def change_versions(log: DataFrame, key: Sequence[str], tracked: Sequence[str], op: str = "op") -> DataFrame:
+    """Versions from a de-duplicated change log: one per upsert, closed by the next change."""
+    w = Window.partitionBy(*key).orderBy("updated_at")
+    nxt = log.select("*", F.lead("updated_at").over(w).alias("__next"))
+    return nxt.where(F.col(op) != "delete").select(
         *[F.col(c) for c in tracked],
-        new_from.cast("timestamp_ntz").alias("updated_at"),
-        new_from.cast("timestamp_ntz").alias("valid_from"),
+        F.col("updated_at").alias("valid_from"),
+        F.col("__next").alias("valid_to"),
     )
-    version_cols = [*tracked, "updated_at", "valid_from"]
-    updates = joined.where(changed).select(
-        F.lit("update").alias("change_type"),
-        F.col("__o_scd_id").alias("scd_id"),
-        new_from.cast("timestamp_ntz").alias("valid_to"),
-        *[F.lit(None).cast(inserts.schema[c].dataType).alias(c) for c in version_cols],
+
+
+def version_at(facts: DataFrame, versions: DataFrame, key: Sequence[str], at: str, picked: dict[str, str]) -> DataFrame:
+    """Every row of ``facts`` with columns of the version that was valid at its time ``at``.
+
+    ``picked`` maps new column names to columns of ``versions``; they are NULL
+    where no version was valid. Versions of a key don't overlap, so no row is
+    doubled.
+    """
+    v = versions.select(
+        *[F.col(k).alias(f"__v_{k}") for k in key],
+        F.col("valid_from").alias("__from"),
+        F.col("valid_to").alias("__to"),
+        *[F.col(c).alias(name) for name, c in picked.items()],
     )
-    changes = inserts.unionByName(updates)
-    if hard_deletes:
-        present = source.select(*[F.col(k).alias(f"__s_{k}") for k in key])
-        gone_cond = reduce(lambda a, b: a & b, [F.col(f"__o_{k}") == F.col(f"__s_{k}") for k in key])
-        gone = o.join(present, gone_cond, "left_anti").select(
-            F.lit("delete").alias("change_type"),
-            F.col("__o_scd_id").alias("scd_id"),
-            run.alias("valid_to"),
-            *[F.lit(None).cast(inserts.schema[c].dataType).alias(c) for c in version_cols],
-        )
-        changes = changes.unionByName(gone)
-    return changes
+    same = reduce(lambda a, b: a & b, [F.col(k) == F.col(f"__v_{k}") for k in key])
+    valid = (F.col("__from") <= F.col(at)) & (F.col("__to").isNull() | (F.col(at) < F.col("__to")))
+    return facts.join(v, same & valid, "left").select(*facts.columns, *picked)
 
 
 def merge_changes(history: DataFrame, changes: DataFrame) -> DataFrame:

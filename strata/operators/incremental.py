@@ -12,6 +12,8 @@ Semantics kept on purpose:
   inserted. Repeats in the batch survive, NULL keys never match, and a row
   shielded by a false or NULL predicate stays beside its replacement.
 * an empty, blank or missing key only appends.
+* a key part is a column name or else a SQL expression on the row, such as
+  ``lower(email)``.
 """
 
 from __future__ import annotations
@@ -38,6 +40,11 @@ def key_columns(unique_key: str | Sequence[str] | None) -> list[str]:
     return seen
 
 
+def key_value(df: DataFrame, key: str) -> Column:
+    """A key part of a row: the column of that name, or what the expression gives."""
+    return F.col(f"`{key}`") if key.lower() in [c.lower() for c in df.columns] else F.expr(key)
+
+
 def _predicate(predicates: str | Column | Sequence[str | Column] | None) -> Column | None:
     if predicates is None:
         return None
@@ -55,13 +62,12 @@ def batch_keys(batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     The key columns are renamed ``__k0, __k1, ...`` so that predicates written
     against the target's own column names stay unambiguous in the join.
     """
-    cond = reduce(lambda a, b: a & b, [F.col(f"`{k}`").isNotNull() for k in keys])
-    picked = batch.where(cond).select(*[F.col(f"`{k}`").alias(f"__k{i}") for i, k in enumerate(keys)])
-    return picked.distinct()
+    picked = batch.select(*[key_value(batch, k).alias(f"__k{i}") for i, k in enumerate(keys)])
+    return picked.dropna().distinct()
 
 
-def _key_match(keys: Sequence[str]) -> Column:
-    return reduce(lambda a, b: a & b, [F.col(f"`{k}`") == F.col(f"__k{i}") for i, k in enumerate(keys)])
+def _key_match(target: DataFrame, keys: Sequence[str]) -> Column:
+    return reduce(lambda a, b: a & b, [key_value(target, k) == F.col(f"__k{i}") for i, k in enumerate(keys)])
 
 
 def rows_to_replace(
@@ -75,7 +81,7 @@ def rows_to_replace(
     if not keys:
         return target.limit(0)
     kd = batch_keys(batch, keys)
-    cond = _key_match(keys)
+    cond = _key_match(target, keys)
     pred = _predicate(predicates)
     if pred is not None:
         cond = cond & pred
@@ -99,7 +105,7 @@ def delete_insert(
     if not keys:
         return target.unionByName(batch)
     kd = batch_keys(batch, keys)
-    cond = _key_match(keys)
+    cond = _key_match(target, keys)
     pred = _predicate(predicates)
     if pred is not None:
         cond = cond & pred
@@ -173,10 +179,10 @@ def merge_upsert(target: DataFrame, batch: DataFrame, unique_key: str | Sequence
     """
     keys = key_columns(unique_key)
     batch = align_to(batch, target.schema)
-    dup = batch.groupBy(*keys).count().where("count > 1").limit(1).collect()
+    dup = batch.groupBy(*[key_value(batch, k) for k in keys]).count().where("count > 1").limit(1).collect()
     if dup:
         raise DuplicateKeyError(f"merge batch repeats key {dup[0].asDict()}")
-    kept = target.join(batch_keys(batch, keys), _key_match(keys), "left_anti")
+    kept = target.join(batch_keys(batch, keys), _key_match(target, keys), "left_anti")
     return kept.unionByName(batch)
 
 

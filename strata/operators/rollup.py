@@ -95,6 +95,11 @@ def distinct_sketches(df: DataFrame, keys: Sequence[Column | str], value: str, l
     return df.groupBy(*keys).agg(F.hll_sketch_agg(F.col(value), lg_config_k).alias("sketch"))
 
 
+def merge_sketches(a: DataFrame, b: DataFrame, keys: Sequence[str], sketch: str = "sketch") -> DataFrame:
+    """Sketches of the groups of both; what both have seen counts once."""
+    return a.unionByName(b).groupBy(*keys).agg(F.hll_union_agg(F.col(sketch)).alias(sketch))
+
+
 def estimate(sketch: str = "sketch") -> Column:
     return F.hll_sketch_estimate(F.col(sketch)).cast("double")
 

@@ -86,12 +86,9 @@ def apply_change_set(store: TableStore, name: str, changes: DataFrame, run_ts: _
     if run_ts is None:
         run_ts = closes.agg(F.max("__close")).first()[0]
     label = F.lit(str(run_ts) if run_ts is not None else None).cast("timestamp_ntz")
-    closed_now = open_.join(closes, F.col("scd_id") == F.col("__x_id")).select(
+    versions = open_.join(closes, F.col("scd_id") == F.col("__x_id"), "left").select(
         *[F.col("__close").alias(c) if c == "valid_to" else F.col(f"`{c}`") for c in columns],
-        label.alias(CLOSED_BY),
-    )
-    still_open = open_.join(closes, F.col("scd_id") == F.col("__x_id"), "left_anti").select(
-        *columns, F.lit(None).cast("timestamp_ntz").alias(CLOSED_BY)
+        F.when(F.col("__x_id").isNotNull(), label).alias(CLOSED_BY),
     )
     known = stored.select(F.col("scd_id").alias("__k_id"))
     fresh = inserts.join(known, F.col("scd_id") == F.col("__k_id"), "left_anti").select(
@@ -99,7 +96,7 @@ def apply_change_set(store: TableStore, name: str, changes: DataFrame, run_ts: _
     )
     # A run may be repeated with rows that came late: what it closed before stays closed.
     closed_before = stored.where(F.col(CLOSED_BY) == label)
-    rows = still_open.unionByName(fresh).unionByName(closed_now).unionByName(closed_before)
+    rows = versions.unionByName(fresh).unionByName(closed_before)
     # Count the open versions while writing them: if none remain, the open
     # partition is not rewritten by the overwrite and must be dropped.
     seen = Observation("snapshot_open_rows")

@@ -139,3 +139,25 @@ def test_latest_per_key(spark):
     df = spark.createDataFrame([(1, dt.datetime(2024, 1, 1), "a"), (1, dt.datetime(2024, 1, 2), "b"), (2, None, "c")],
                                "id int, ts timestamp_ntz, v string")
     assert rows(ops.latest_per_key(df, ["id"], "ts"), "id", "v") == [(1, "b"), (2, "c")]
+
+
+def test_expression_key_replaces_rows_with_equal_values(spark, store):
+    store.build_table("mail", spark.createDataFrame([("A@x", 1), ("b@x", 2)], "email string, n int"))
+    batch = spark.createDataFrame([("a@X", 3), (None, 4)], "email string, n int")
+    out = run_incremental(store, "mail", batch, strategy="delete+insert", unique_key="lower(email)")
+    assert sorted(map(tuple, out.collect()), key=repr) == [("a@X", 3), ("b@x", 2), (None, 4)]
+
+
+def test_redated_rows_leave_files_of_other_days_alone(spark, store):
+    schema = "id int, day string"
+    store.build_table("days", spark.createDataFrame([(1, "mon"), (2, "tue"), (3, "wed")], schema), partition_by="day")
+
+    def files():
+        return {r[0]: r[1] for r in store.read("days").selectExpr("day", "input_file_name()").collect()}
+
+    before = files()
+    out = run_incremental(store, "days", spark.createDataFrame([(1, "tue")], schema), strategy="delete+insert", unique_key="id")
+    assert sorted(map(tuple, out.collect())) == [(1, "tue"), (2, "tue"), (3, "wed")]
+    after = files()
+    assert after["wed"] == before["wed"] and after["tue"] != before["tue"]
+    assert store.list_partitions("days") == ["day=tue", "day=wed"]

@@ -8,7 +8,7 @@ import os
 import duckdb
 import pytest
 
-from strata.jobs import columns, incremental, models, quality, rollups, sets
+from strata.jobs import accounts, columns, history, incremental, marts, models, quality, rollups, sets
 
 PAIRS = [
     (models.visits_table_build, models.VISIT_MODEL_ROWS_SQL),
@@ -70,6 +70,11 @@ PAIRS = [
     (sets.except_rows, sets.LEGACY_ONLY_ROWS_SQL),
     (sets.intersect_rows, sets.SHARED_ROWS_SQL),
     (sets.preview_limit, sets.RECENT_LOADS_SQL),
+    (accounts.account_retention, accounts.COHORT_RETENTION_SQL),
+    (accounts.account_month_refresh, accounts.ACCOUNT_MONTHS_SQL),
+    (incremental.incremental_partitioned_delete_insert, incremental.REDATED_VISITS_SQL),
+    (history.visits_member_as_of, history.MEMBER_AT_VISIT_SQL),
+    (marts.region_revenue_mart, marts.REGION_REVENUE_SQL),
 ]
 
 
@@ -138,6 +143,9 @@ def test_approximate_results_within_bounds(spark, small_data, duck):
     for r in rollups.distinct_accounts_approx(spark, small_data).collect():
         want = total if r["visit_day"] is None else exact[r["visit_day"]]
         assert abs(r["approx_accounts"] - want) <= 0.05 * want
+    maintained = {r["visit_day"]: r["approx_accounts"] for r in rollups.rollup_distinct_maintain(spark, small_data).collect()}
+    assert maintained.keys() == exact.keys()
+    assert all(abs(maintained[day] - n) <= 0.05 * n for day, n in exact.items())
     delays = {}
     for ch, d in duck.sql("SELECT channel, (epoch_us(loaded_at) - epoch_us(last_visit_date)) / 3.6e9 FROM visits").fetchall():
         delays.setdefault(ch, []).append(d)

@@ -47,6 +47,7 @@ def replay(changes, runs, hard_deletes, strategy="timestamp"):
     (history.snapshot_timestamp, False, "timestamp"),
     (history.snapshot_hard_delete, True, "timestamp"),
     (history.snapshot_check, False, "check"),
+    (history.snapshot_check_hard_delete, True, "check"),
 ])
 def test_snapshot_matches_replay(spark, small_data, job, hard, strategy):
     changes = [r.asDict() for r in spark.read.parquet(os.path.join(small_data, "member_changes.parquet")).collect()]
