@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from strata.llm.storage import saved
 from strata.llm.text import SPACE, covered, pieces, windows
 
-#: Character classes, as regular expression classes; everything else is one more.
+#: Character classes without common characters, as regular expression classes; everything else is one more.
 CHARACTER_CLASSES = (r"\p{Ll}\p{Lo}", r"\p{Lu}", r"\p{Nd}", SPACE, r".,;:!?'\"()\-")
 #: Common words by language, and how many words the search for them keeps track of.
 COMMON_WORDS = 30
@@ -101,10 +101,14 @@ def judge_quality(docs: DataFrame, *, text_col: str = "text", lang_col: str = "l
     new = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "class_distance", "word_distance", "kept")
     row = F.struct(*(docs[f"`{c}`"] for c in docs.columns if c not in new)).alias("row")
     measured = docs.select(row, text.alias("text"), docs[lang_col].alias("lang"), pieces(text, SPACE).alias("words"))
+    # Most characters are of the first class: the others are counted in what remains without it.
+    measured = measured.withColumn("rest", F.regexp_replace("text", f"[{CHARACTER_CLASSES[0]}]+", ""))
+    counts = [F.length("text") - F.length("rest"), *(_count(F.col("rest"), c) for c in CHARACTER_CLASSES[1:])]
     measured = measured.select(
         "*",
+        F.transform("words", lambda word: F.xxhash64(word)).alias("hashes"),
         F.length("text").cast("long").alias("n_chars"),
-        F.array(*(_count(F.col("text"), c).cast("long") for c in CHARACTER_CLASSES)).alias("classes"),
+        F.array(*(n.cast("long") for n in counts)).alias("classes"),
     )
     references = saved(language_references(measured.where("lang is not null")), "language_references")
     lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(f"[^{SPACE}]"))
@@ -113,13 +117,13 @@ def judge_quality(docs: DataFrame, *, text_col: str = "text", lang_col: str = "l
         F.size("words").cast("long").alias("n_words"),
         F.col("n_chars"),
         (F.col("n_chars") - F.col("classes")[CHARACTER_CLASSES.index(SPACE)]).alias("word_chars"),
-        _count(F.col("text"), "#*$%&|<>").cast("long").alias("n_symbols"),
+        _count(F.col("rest"), "#*$%&|<>").cast("long").alias("n_symbols"),
         F.transform(F.array(lines), lambda x: F.size(x) - F.size(F.array_distinct(x)))[0].cast("long").alias("n_dup_lines"),
-        repeated_words(F.col("words")).alias("n_repeat_words"),
+        repeated_words(F.col("hashes")).alias("n_repeat_words"),
         distance(_shares(F.col("classes"), F.col("n_chars")), F.col("ref_classes")).alias("class_distance"),
         distance(
             _shares(
-                F.transform("common", lambda w: (F.size("words") - F.size(F.array_remove(F.col("words"), w))).cast("long")),
+                F.transform("common", lambda w: (F.size("hashes") - F.size(F.array_remove(F.col("hashes"), F.xxhash64(w)))).cast("long")),
                 F.size("words").cast("long"),
             ),
             F.col("ref_words"),
