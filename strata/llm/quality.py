@@ -7,7 +7,7 @@ texts are not judged, as their shares say little.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.llm.storage import saved
@@ -15,9 +15,8 @@ from strata.llm.text import SPACE, covered, pieces, windows
 
 #: Character classes without common characters, as regular expression classes; everything else is one more.
 CHARACTER_CLASSES = (r"\p{Ll}\p{Lo}", r"\p{Lu}", r"\p{Nd}", SPACE, r".,;:!?'\"()\-")
-#: Common words by language, and how many words the search for them keeps track of.
+#: Common words by language.
 COMMON_WORDS = 30
-TRACKED_WORDS = 20_000
 #: Largest distances from the language that a text of fair length may have.
 MOST_CHARACTER_DISTANCE = 0.35
 MOST_WORD_DISTANCE = 0.45
@@ -71,19 +70,24 @@ def _shares(counts: Column, total: Column) -> Column:
 
 
 def language_references(measured: DataFrame) -> DataFrame:
-    """For every language, its shares of character classes and its common words with their shares.
+    """For every language, its shares of character classes and the hashes of its common words with their shares.
 
-    ``measured`` has ``lang``, ``words``, ``n_chars`` and ``classes``. All of it is counted.
+    ``measured`` has ``lang``, ``words``, ``n_chars`` and ``classes``. All
+    of it is counted; of equally common words, the smaller hash goes first.
     """
     classes = [F.sum(F.col("classes")[i]).alias(f"c{i}") for i in range(len(CHARACTER_CLASSES))]
-    characters = measured.groupBy("lang").agg(F.sum("n_chars").alias("n"), *classes)
-    characters = characters.select("lang", _shares(F.array(*(f"c{i}" for i in range(len(classes)))), F.col("n")).alias("ref_classes"))
-    top = F.expr(f"approx_top_k(word, {COMMON_WORDS}, {TRACKED_WORDS})")
-    words = measured.select("lang", F.explode("words").alias("word")).groupBy("lang").agg(F.count("*").alias("n"), top.alias("top"))
-    words = words.select(
-        "lang", F.col("top.item").alias("common"), _shares(F.col("top.count"), F.col("n")).alias("ref_words")
+    characters = measured.groupBy("lang").agg(F.sum("n_chars").alias("n"), F.sum(F.size("words")).alias("n_words"), *classes)
+    words = measured.select("lang", F.explode("words").alias("word")).select("lang", F.xxhash64("word").alias("word"))
+    counted = words.groupBy("lang", "word").agg(F.count("*").alias("n"))
+    order = Window.partitionBy("lang").orderBy(F.desc("n"), "word")
+    top = counted.withColumn("place", F.row_number().over(order)).where(F.col("place") <= COMMON_WORDS)
+    top = top.groupBy("lang").agg(F.sort_array(F.collect_list(F.struct("place", "word", "n"))).alias("top"))
+    return characters.join(top, "lang", "left").select(
+        "lang",
+        _shares(F.array(*(f"c{i}" for i in range(len(classes)))), F.col("n")).alias("ref_classes"),
+        F.col("top.word").alias("common"),
+        _shares(F.col("top.n"), F.col("n_words")).alias("ref_words"),
     )
-    return characters.join(words, "lang", "left")
 
 
 def judge_quality(docs: DataFrame, *, text_col: str = "text", lang_col: str = "lang") -> DataFrame:
@@ -106,7 +110,7 @@ def judge_quality(docs: DataFrame, *, text_col: str = "text", lang_col: str = "l
     counts = [F.length("text") - F.length("rest"), *(_count(F.col("rest"), c) for c in CHARACTER_CLASSES[1:])]
     measured = measured.select(
         "*",
-        F.transform("words", lambda word: F.xxhash64(word)).alias("hashes"),
+        windows(F.col("words"), 1).alias("hashes"),
         F.length("text").cast("long").alias("n_chars"),
         F.array(*(n.cast("long") for n in counts)).alias("classes"),
     )
@@ -114,7 +118,7 @@ def judge_quality(docs: DataFrame, *, text_col: str = "text", lang_col: str = "l
     lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(f"[^{SPACE}]"))
     judged = measured.join(references, "lang", "left").select(
         "row",
-        F.size("words").cast("long").alias("n_words"),
+        F.size("hashes").cast("long").alias("n_words"),
         F.col("n_chars"),
         (F.col("n_chars") - F.col("classes")[CHARACTER_CLASSES.index(SPACE)]).alias("word_chars"),
         _count(F.col("rest"), "#*$%&|<>").cast("long").alias("n_symbols"),
@@ -123,8 +127,8 @@ def judge_quality(docs: DataFrame, *, text_col: str = "text", lang_col: str = "l
         distance(_shares(F.col("classes"), F.col("n_chars")), F.col("ref_classes")).alias("class_distance"),
         distance(
             _shares(
-                F.transform("common", lambda w: (F.size("hashes") - F.size(F.array_remove(F.col("hashes"), F.xxhash64(w)))).cast("long")),
-                F.size("words").cast("long"),
+                F.transform("common", lambda w: (F.size("hashes") - F.size(F.array_remove(F.col("hashes"), w))).cast("long")),
+                F.size("hashes").cast("long"),
             ),
             F.col("ref_words"),
         ).alias("word_distance"),

@@ -22,9 +22,24 @@ def pieces(text: Column, separators: str) -> Column:
 
 
 def windows(words: Column, size: int) -> Column:
-    """A hash of every ``size`` words in a row, none for fewer words."""
-    starts = F.when(F.size(words) >= size, F.sequence(F.lit(1), F.size(words) - size + 1)).otherwise(F.array().cast("array<int>"))
-    return F.transform(starts, lambda i: F.xxhash64(F.slice(words, i, size)))
+    """A hash of every ``size`` words in a row, none for fewer words.
+
+    Hashes of shorter windows are paired, at most doubling the length each
+    time, so a window costs a few steps and not one a word. Pairs may overlap.
+    """
+    if size == 1:
+        return F.transform(words, lambda word: F.xxhash64(word))
+
+    def paired(hashes: Column, step: int) -> Column:
+        first = F.slice(hashes, 1, F.greatest(F.size(hashes) - step, F.lit(0)))
+        return F.transform(first, lambda h, i: F.xxhash64(h, F.get(hashes, i + step)))
+
+    hashes, length = F.array(words), 1
+    while length < size:
+        step = min(length, size - length)
+        hashes = F.transform(hashes, lambda shorter: paired(shorter, step))
+        length += step
+    return F.element_at(hashes, 1)
 
 
 def covered(starts: Column, size: int) -> Column:
