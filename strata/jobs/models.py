@@ -5,9 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.jobs.common import VISIT_MODEL_SQL, Project
-from strata.plans.materialize import build_empty, build_not_null, build_under_contract, swap_kind, update_table
-from strata.plans.schema import ContractColumn, NotNullViolation, null_counts
+from strata.jobs.common import VISIT_MODEL_SQL, Project, ntz
+from strata.plans.incremental import run_incremental
+from strata.plans.materialize import (
+    build_empty, build_not_null, build_under_contract, swap_kind, update_table, view_under_contract,
+)
+from strata.plans.schema import ContractColumn, ContractError, NotNullViolation, null_counts
 
 MODEL = "visits_model"
 
@@ -123,6 +126,41 @@ def constraint_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
     return null_counts(p.store.read(MODEL), NOT_NULL_COLUMNS)
 
 
+FEED_CONTRACT = [
+    ("visit_id", "bigint", True), ("account_id", "bigint", True), ("visit_day", "date"), ("loaded_at", "timestamp_ntz"),
+    ("channel", "string"), ("amount", "decimal(12,2)"),
+]
+
+
+def contracted_visit_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A visit feed whose view and incremental table keep one contract.
+
+    The table is built from the loads before May and appended to with those of
+    May, whose columns come in another order. A batch with amounts as text is
+    refused and leaves the table as it was; the same rows then arrive as declared.
+    """
+    p = Project(spark, data_dir, "contracted_visit_feed")
+    sql = "SELECT visit_id, account_id, CAST(last_visit_date AS DATE) AS visit_day, loaded_at, channel, amount FROM "
+    feed = view_under_contract(p.store, "visit_feed", sql + p.source("visits"), FEED_CONTRACT)
+    may, june = ntz("2024-05-01"), ntz("2024-06-01")
+    loaded = F.col("loaded_at")
+
+    def run(batch: DataFrame) -> DataFrame:
+        return run_incremental(p.store, "visit_feed_rows", batch, contract=FEED_CONTRACT)
+
+    run(feed.where(loaded < may))
+    run(feed.where((loaded >= may) & (loaded < june)).select(*reversed(feed.columns)))
+    late = feed.where(loaded >= june)
+    try:
+        run(late.withColumn("amount", F.col("amount").cast("string")))
+    except ContractError as err:
+        if "amount" not in str(err):
+            raise
+    else:
+        raise RuntimeError("a batch that breaks the contract was accepted")
+    return run(late)
+
+
 # Reference SQL (DuckDB dialect, source tables as views under their own names)
 # stating what the jobs above return.
 
@@ -157,3 +195,7 @@ UNION ALL SELECT 'account_id', count(*) FILTER (WHERE account_id IS NULL) FROM v
 UNION ALL SELECT 'city', count(*) FILTER (WHERE city IS NULL) FROM visits
 UNION ALL SELECT 'amount', count(*) FILTER (WHERE amount IS NULL) FROM visits
 """
+
+FEED_ROWS_SQL = """
+SELECT visit_id, account_id, CAST(last_visit_date AS DATE) AS visit_day, loaded_at, channel, amount FROM visits
+"""

@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from strata.operators import incremental as ops
-from strata.plans.schema import check_no_drift, evolve_columns, schema_changes
+from strata.plans.schema import ContractColumn, check_no_drift, enforce_contract, evolve_columns, schema_changes
 from strata.plans.store import TableStore, partition_values
 
 STRATEGIES = ("append", "delete+insert", "insert_overwrite", "merge")
@@ -145,15 +145,20 @@ def run_incremental(
     full_refresh: bool = False,
     on_schema_change: str = "fail",
     stage_batch: bool = True,
+    contract: Sequence[ContractColumn | tuple] | None = None,
 ) -> DataFrame:
     """Apply one incremental run of ``model`` to the table ``name``; return the table.
 
     ``stage_batch`` writes a batch that is read more than once to a scratch
     table first; turn it off only when the batch does not read the target.
+    With a ``contract``, every run's names, types and not-null columns are
+    checked, and a batch that breaks it leaves the table as it was.
     """
     strategy = check_strategy(strategy)
     if on_schema_change not in ("fail", "append_new_columns"):
         raise ValueError(f"unknown on_schema_change {on_schema_change!r}")
+    if contract is not None:
+        model = enforce_contract(model, contract)
     if not is_incremental(store, name, full_refresh):
         return store.build_table(name, model, partition_by=partition_by, cluster_by=cluster_by)
 

@@ -32,6 +32,19 @@ def build_under_contract(
     return store.build_table(name, checked, partition_by=partition_by, cluster_by=cluster_by)
 
 
+def view_under_contract(
+    store: TableStore, name: str, select_sql: str, contract: Sequence[ContractColumn | tuple]
+) -> DataFrame:
+    """Create or replace a view whose names and types match its contract, in declared order.
+
+    A mismatch raises before the old view is touched. A view stores no rows, so
+    not-null columns are checked where its rows are written.
+    """
+    checked = enforce_contract(store.spark.sql(select_sql), contract)
+    columns = ", ".join(f"`{c}`" for c in checked.columns)
+    return store.build_view(name, f"SELECT {columns} FROM ({select_sql})")
+
+
 def build_not_null(
     store: TableStore,
     name: str,
