@@ -2,7 +2,9 @@
 
 A text's shares of character classes and of its language's commonest words are
 compared with those of the whole language by Jensen-Shannon distance. Short
-texts are not judged, as their shares say little.
+texts are not judged, as their shares say little. A text with hardly any of the
+common words is less far from its language than one that overuses a few of them,
+so it is told by their share as a whole.
 """
 
 from __future__ import annotations
@@ -20,6 +22,10 @@ COMMON_WORDS = 30
 #: Largest distances from the language that a text of fair length may have.
 MOST_CHARACTER_DISTANCE = 0.35
 MOST_WORD_DISTANCE = 0.45
+#: Least share of common words in a text, as a part of their share in the language, and how many
+#: of them a text of its length has to be expected to hold for that to be judged.
+LEAST_COMMON = 0.2
+LEAST_EXPECTED = 10
 #: Fewest characters and words to be judged by.
 LEAST_CHARACTERS = 200
 LEAST_WORDS = 60
@@ -99,7 +105,8 @@ def judge_quality(docs: DataFrame, *, text_col: str = "text", lang_col: str = "l
     ``n_repeat_words``, ``base_failed`` (fewer than 20 words, or over 30 percent
     repeated), ``class_distance`` and ``word_distance`` from the language, and
     ``kept``. Distances are null for short texts and for texts without a
-    language, which the base rules alone then judge. A null text has no words.
+    language, which the base rules alone then judge. Other texts also have to
+    hold some of their language's common words. A null text has no words.
     """
     text = F.coalesce(docs[text_col], F.lit(""))
     new = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "class_distance", "word_distance", "kept")
@@ -125,21 +132,26 @@ def judge_quality(docs: DataFrame, *, text_col: str = "text", lang_col: str = "l
         F.transform(F.array(lines), lambda x: F.size(x) - F.size(F.array_distinct(x)))[0].cast("long").alias("n_dup_lines"),
         repeated_words(F.col("hashes")).alias("n_repeat_words"),
         distance(_shares(F.col("classes"), F.col("n_chars")), F.col("ref_classes")).alias("class_distance"),
-        distance(
-            _shares(
-                F.transform("common", lambda w: (F.size("hashes") - F.size(F.array_remove(F.col("hashes"), w))).cast("long")),
-                F.size("hashes").cast("long"),
-            ),
-            F.col("ref_words"),
-        ).alias("word_distance"),
+        _shares(
+            F.transform("common", lambda w: (F.size("hashes") - F.size(F.array_remove(F.col("hashes"), w))).cast("long")),
+            F.size("hashes").cast("long"),
+        ).alias("word_shares"),
+        "ref_words",
     )
     failed = (F.col("n_words") < FEWEST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED * F.col("n_words"))
+    found, expected = (1 - F.element_at(shares, -1) for shares in ("word_shares", "ref_words"))
+    foreign = (F.col("n_words") * expected >= LEAST_EXPECTED) & (found < LEAST_COMMON * expected)
+    long_enough = F.col("n_words") >= LEAST_WORDS
     judged = judged.select(
-        "row.*", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", failed.alias("base_failed"),
+        "row", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", failed.alias("base_failed"),
         F.when(F.col("n_chars") >= LEAST_CHARACTERS, F.col("class_distance")).alias("class_distance"),
-        F.when(F.col("n_words") >= LEAST_WORDS, F.col("word_distance")).alias("word_distance"),
+        F.when(long_enough, distance(F.col("word_shares"), F.col("ref_words"))).alias("word_distance"),
+        F.coalesce(long_enough & foreign, F.lit(False)).alias("foreign"),
     )
     near = (F.coalesce("class_distance", F.lit(0.0)) <= MOST_CHARACTER_DISTANCE) & (
         F.coalesce("word_distance", F.lit(0.0)) <= MOST_WORD_DISTANCE
     )
-    return judged.withColumn("kept", ~F.col("base_failed") & near)
+    return judged.select(
+        "row.*", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "class_distance",
+        "word_distance", (~F.col("base_failed") & near & ~F.col("foreign")).alias("kept"),
+    )

@@ -131,6 +131,17 @@ def test_repeated_windows(spark):
     assert [c[0] for c in counts] == [30, 0]
 
 
+def test_texts_without_common_words_are_dropped(spark):
+    # Made-up texts: ordinary ones, and a list of plain lower-case words.
+    rng = random.Random(8)
+    common = [f"c{chr(97 + i)}" for i in range(26)]
+    word = lambda: "".join(rng.choices("abcdefghijklmnop", k=rng.randint(4, 9)))
+    rows = [(i, " ".join(rng.choice(common) if rng.random() < 0.25 else word() for _ in range(100)), "en") for i in range(60)]
+    rows.append((60, " ".join(word() for _ in range(100)), "en"))
+    judged = quality.judge_quality(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    assert [r.doc_id for r in judged.where("not kept").collect()] == [60]
+
+
 def test_packed_ids_equal_the_tokenizer(spark, tokenizer_path):
     from tokenizers import Tokenizer
 
