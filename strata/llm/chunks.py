@@ -128,9 +128,10 @@ def repeated_passages(docs: DataFrame, *, id_col: str = "doc_id", text_col: str
 
     Returns ``doc_id``, ``start`` and ``end`` in bytes of the UTF-8 text, and
     ``first_doc_id``, the document that keeps the passage when the others drop
-    it. Every document that has the passage gets a row. Repeats within one
-    document don't count, nor do rows that repeat an id. Null and empty texts
-    have none; other columns are ignored.
+    it. Every document that has the passage gets a row. Where a document is the
+    first to hold a passage but parts of it stand in earlier ones, those parts
+    have rows of their own. Repeats within one document don't count, nor do rows
+    that repeat an id. Null and empty texts have none; other columns are ignored.
     """
     chunks = chunk_texts(docs.where(docs[id_col].isNotNull()), id_col=id_col, text_col=text_col)
     shared = chunks.groupBy("digest").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
@@ -138,7 +139,10 @@ def repeated_passages(docs: DataFrame, *, id_col: str = "doc_id", text_col: str
     shared = saved(shared.where(F.col("first") < F.col("last")).select("digest", "first"), "shared_digests")
     spans = chunks.join(shared, "digest").groupBy("doc_id")
     spans = spans.agg(F.sort_array(F.collect_set(F.struct("start", "end", "first"))).alias("found"))
-    passages = spans.select("doc_id", F.inline(_passages(F.col("found"))))
+    # What earlier documents hold is merged apart, so that it isn't kept for the sake of what stands beside it.
+    own = F.filter(_passages(F.col("found")), lambda p: p.first == F.col("doc_id"))
+    earlier = _passages(F.filter("found", lambda s: s.first < F.col("doc_id")))
+    passages = spans.select("doc_id", F.inline(F.concat(own, earlier)))
     return passages.where(F.col("end") - F.col("start") >= LEAST_BYTES).select(
         "doc_id", "start", "end", F.col("first").alias("first_doc_id")
     )

@@ -35,6 +35,17 @@ def test_shared_passages_are_found_and_cut(spark):
     assert left[0] == rows[0][1] and len(left[1]) < len(rows[1][1]) - 200 and left[5] == rows[5][1]
 
 
+def test_parts_of_a_copied_passage_stay_in_their_first_document_only(spark):
+    rng = random.Random(9)
+    text = lambda: " ".join("".join(rng.choices("abcdefghijklmnop", k=rng.randint(2, 9))) for _ in range(60))
+    a, b, x = text(), text(), text()
+    rows = [(3, f"{a} {b}"), (5, f"{a} {x} {b}"), (9, f"{a} {x} {b}")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    left = {r.doc_id: r.text for r in chunks.without_repeats(docs, chunks.repeated_passages(docs)).collect()}
+    assert left[3] == rows[0][1] and x in left[5]
+    assert len(left[5]) < len(x) + 200 and len(left[9]) < 100
+
+
 def test_contamination_equals_comparing_all_windows(spark):
     rng = random.Random(4)
     pool = [f"w{i}" for i in range(12)]
