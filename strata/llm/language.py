@@ -26,7 +26,7 @@ BUCKETS = 1 << 14
 TEXT_WEIGHT = 1 / 3
 #: Documents' worth of belief that a group's prior takes from the group above it.
 PRIOR_DOCS = 5.0
-#: Fewest documents that declare a language for it to be learned.
+#: Fewest documents with a declared language or suffix for it to count as evidence of its own.
 LEAST_DOCS = 5
 #: What isn't text in a page: scripts, styles, comments, tags and character references.
 MARKUP = r"(?is)<(script|style)\b.*?</\1\s*>|<!--.*?-->|<[^>]*>|&#?\w+;"
@@ -38,6 +38,8 @@ HOST = r"^[a-zA-Z][\w+.-]*://(?:[^/?#@]*@)?([^/?#:]+)"
 #: at a fraction of its even share so that a short text needs clear evidence for it.
 UNKNOWN = "und"
 UNKNOWN_SHARE = 0.25
+#: Share of the corpus's letter triples that is spread evenly, as a language may have some that no other text has.
+EVEN_SHARE = 0.1
 #: Largest table of host priors that is sent to every task instead of being joined by a shuffle.
 BROADCAST_HOSTS = 100_000
 
@@ -54,10 +56,13 @@ def learn_letters(texts: DataFrame) -> tuple[list[str], np.ndarray]:
     """Log probability of each letter triple by language, learned from ``declared`` and ``text``.
 
     Returns the languages, with the unknown one last, and a row for each. Every
-    text with a declared language takes part.
+    text with a declared language takes part. A language gives the triples that
+    it lacks their share in the corpus, weighted by how often it still meets new
+    ones, so one with few texts borrows most. What is borrowed counts at the
+    fraction of the unknown language, or a rare language would draw odd texts.
     """
     known = texts.where("declared is not null")
-    names = [r[0] for r in known.groupBy("declared").count().where(F.col("count") >= LEAST_DOCS).orderBy("declared").collect()]
+    names = [r[0] for r in known.select("declared").distinct().orderBy("declared").collect()]
     place = {name: i for i, name in enumerate(names)}
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -71,11 +76,15 @@ def learn_letters(texts: DataFrame) -> tuple[list[str], np.ndarray]:
         used = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["at", "n"])
 
-    counts = np.full(len(names) * BUCKETS, 0.5)
+    counts = np.zeros(len(names) * BUCKETS)
     for at, n in known.select("declared", "text").mapInArrow(count, "at long, n long").groupBy("at").agg(F.sum("n")).collect():
         counts[at] += n
     counts = counts.reshape(len(names), BUCKETS)
-    logs = np.log(counts / counts.sum(axis=1, keepdims=True)) if names else np.zeros((0, BUCKETS))
+    learned = counts.any(axis=1)  # not from empty texts
+    names, counts = [name for name, any_text in zip(names, learned) if any_text], counts[learned]
+    corpus = (1 - EVEN_SHARE) * counts.sum(axis=0) / max(counts.sum(), 1) + EVEN_SHARE / BUCKETS
+    kinds = (counts > 0).sum(axis=1, keepdims=True)
+    logs = np.log((counts + UNKNOWN_SHARE * kinds * corpus) / (counts.sum(axis=1, keepdims=True) + kinds))
     return [*names, UNKNOWN], np.vstack([logs, np.full((1, BUCKETS), np.log(UNKNOWN_SHARE / BUCKETS))]).astype(np.float32)
 
 

@@ -10,7 +10,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from strata.llm import chat, chunks, contamination, interpolation, packing, quality, secrets, simhash
+from strata.llm import chat, chunks, contamination, interpolation, language, packing, quality, secrets, simhash
 from strata.llm.components import connected_components
 
 
@@ -135,6 +135,23 @@ def test_path_of_links_is_one_component(spark):
     assert groups == {**dict.fromkeys(range(101), 0), 200: 200, 201: 200}
 
 
+def test_languages_of_single_documents_are_learned(spark):
+    # Made-up sentences, and a made-up encoded file that is in no language.
+    rng = random.Random(10)
+    words = "the morning of that day was cold and we went to town with our friends for some bread".split()
+    rows = [(i, " ".join(rng.choices(words, k=60)), "en") for i in range(40)]
+    rows += [
+        (40, "Сегодня утром мы пошли в лес и нашли там много грибов и ягод.", "ru"),
+        (41, "Dzisiaj rano poszliśmy do lasu i znaleźliśmy tam dużo grzybów.", "pl"),
+        (42, "".join(rng.choices(secrets.ENCODINGS[2][2], k=400)), None),
+        (43, "", "de"),
+    ]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    found = language.identify_languages(docs, docs["text"], docs["lang"], F.lit(None).cast("string"))
+    languages = {r.doc_id: r.language for r in found.collect()}
+    assert languages == {**dict.fromkeys(range(40), "en"), 40: "ru", 41: "pl", 42: "und", 43: "und"}
+
+
 def test_repeated_windows(spark):
     words = [f"w{i % 11}" for i in range(30)]
     docs = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(f"x{i}" for i in range(30)))], "doc_id long, text string")
