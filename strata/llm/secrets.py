@@ -1,7 +1,8 @@
 """Secrets in texts: known patterns, and strings that pass for random.
 
-Long strings of letters and digits are put through tests of randomness in the
-alphabet of the encoding they seem to use: chi-squared for equal use of its
+Long strings of letters and digits, and the long parts of those that slashes and
+dashes join, are put through tests of randomness in the alphabet of the encoding
+they seem to use: chi-squared for equal use of its
 characters, runs above and below its middle, and serial correlation. Words,
 names and paths fail them. How strict a test may be depends on how many strings
 of a similar length there are: within each encoding and length class, the
@@ -44,8 +45,10 @@ PATTERNS = (
     Pattern("access", r"AKIA[A-Z0-9]+", 0, 20, 16),
     Pattern("hex", r"[0-9a-f]+", 0, 24, 24),
 )
-#: Strings that are tested for randomness: letters and digits of one encoding, both present.
+#: Strings that are tested for randomness if they have a letter, and their parts that are tested alone,
+#: as a key may follow a path or a prefix of ordinary words.
 CANDIDATE = Pattern("random", r"[A-Za-z0-9+/_-]+", 0, 20, 20)
+PART = Pattern("random", r"[A-Za-z0-9+]+", 0, 20, 20)
 #: Encodings by the pattern of a whole string, first match first, with their alphabets.
 ENCODINGS = (
     ("hex", "^([0-9a-f]+|[0-9A-F]+)$", string.digits + "abcdef"),
@@ -116,10 +119,7 @@ def randomness(value: Column) -> Column:
         alphabet = ENCODINGS[i][2]
         size = float(len(alphabet))
         plain = F.lower(value) if ENCODINGS[i][0] == "hex" else F.translate(value, "-_", "+/")
-        digits = F.transform(
-            F.sequence(F.lit(1), F.length(plain)),
-            lambda at: (F.instr(F.lit(alphabet), F.substring(plain, at, F.lit(1))) - 1).cast("double"),
-        )
+        digits = F.transform(F.split(plain, ""), lambda c: (F.instr(F.lit(alphabet), c) - 1).cast("double"))
 
         def scores(v: Column) -> Column:
             n = F.size(v).cast("double")
@@ -149,11 +149,23 @@ def randomness(value: Column) -> Column:
 
 
 def _candidates(text: Column) -> Column:
-    """Long strings with both letters and digits, each with its test result."""
-    found = F.filter(
-        _spans(text, CANDIDATE, len(PATTERNS)), lambda s: s.value.rlike("[0-9]") & s.value.rlike("[A-Za-z]")
+    """Long strings with letters, each as an array of itself and its long parts with their test results."""
+
+    def parts(whole: Column) -> Column:
+        inside = F.when(whole.value.rlike("[/_-]"), _spans(whole.value, PART, len(PATTERNS))).otherwise(F.array().cast(SPANS))
+        return F.transform(
+            F.filter(inside, lambda s: s.value.rlike("[A-Za-z]")),
+            lambda s: F.struct(
+                (whole.start + s.start).alias("start"), s.number.alias("number"), (whole.start + s.end).alias("end"),
+                s.kind.alias("kind"), s.value.alias("value"),
+            ),
+        )
+
+    found = F.filter(_spans(text, CANDIDATE, len(PATTERNS)), lambda s: s.value.rlike("[A-Za-z]"))
+    return F.transform(
+        F.transform(found, lambda s: F.concat(F.array(s), parts(s))),
+        lambda spans: F.transform(spans, lambda s: F.struct(s.alias("span"), randomness(s.value).alias("test"))),
     )
-    return F.transform(found, lambda s: F.struct(s.alias("span"), randomness(s.value).alias("test")))
 
 
 def rejection_steps(tests: DataFrame) -> dict[tuple[int, int], int]:
@@ -184,7 +196,7 @@ def find_secrets(docs: DataFrame, *, text_col: str = "text") -> DataFrame:
     have none. A column of that name is replaced.
     """
     text = F.coalesce(docs[text_col], F.lit(""))
-    tests = docs.select(F.inline(_candidates(text))).groupBy("test").agg(F.count("*").alias("n")).select("test.*", "n")
+    tests = docs.select(F.inline(F.flatten(_candidates(text)))).groupBy("test").agg(F.count("*").alias("n")).select("test.*", "n")
     cutoffs = rejection_steps(saved(tests, "randomness_tests"))
     limit = F.lit(P_STEPS * P_POWERS + 1)
 
@@ -197,13 +209,13 @@ def find_secrets(docs: DataFrame, *, text_col: str = "text") -> DataFrame:
     kept = [docs[f"`{c}`"] for c in docs.columns if c != "secrets"]
     known = F.concat(*(_spans(text, pattern, i) for i, pattern in enumerate(PATTERNS)))
     found = docs.select(*kept, known.alias("__known"), _candidates(text).alias("__tested"))
-    random = F.transform(
-        F.filter(
-            "__tested",
-            lambda c: passes(c.test) & ~F.exists("__known", lambda k: (k.start < c.span.end) & (c.span.start < k.end)),
-        ),
-        lambda c: c.span,
-    )
+
+    def new(c: Column) -> Column:
+        return passes(c.test) & ~F.exists("__known", lambda k: (k.start < c.span.end) & (c.span.start < k.end))
+
+    # The parts of a string count only if the whole string doesn't.
+    chosen = F.transform("__tested", lambda c: F.when(new(c[0]), F.slice(c, 1, 1)).otherwise(F.filter(c, new)))
+    random = F.transform(F.flatten(chosen), lambda c: c.span)
     secrets = F.sort_array(F.concat("__known", random)).alias("secrets")
     return found.select(*(f"`{c}`" for c in docs.columns if c != "secrets"), secrets)
 

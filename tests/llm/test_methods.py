@@ -90,6 +90,20 @@ def test_random_strings_are_told_from_names(spark):
     assert len([i for i in found if i < 100]) >= 90 and not [i for i in found if i >= 100]
 
 
+def test_random_parts_of_longer_strings_are_found(spark):
+    # Made-up keys behind ordinary words, and keys of letters only; none is a real credential.
+    rng = random.Random(7)
+    letters = secrets.ENCODINGS[2][2][:52]
+    keys = ["".join(rng.choices(letters + "0123456789" * (i < 100), k=32)) for i in range(200)]
+    rows = [f"get /api/v1/users/{key} now" if i < 100 else f"key {key}" for i, key in enumerate(keys)]
+    rows += [f"see the/path/of/some-long-article-name-{i}/index{i}" for i in range(100)]
+    docs = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
+    found = {r.doc_id: r.secrets for r in secrets.find_secrets(docs).where("size(secrets) > 0").collect()}
+    assert all(len(found.get(i, [])) <= 1 for i in range(200)) and not [i for i in found if i >= 200]
+    assert all(rows[i][s.start : s.end] == s.value and keys[i] in s.value for i, spans in found.items() for s in spans)
+    assert len([i for i in found if i < 100]) >= 90 and len([i for i in found if i >= 100]) >= 85
+
+
 def test_masking_joins_overlapping_spans(spark):
     # A made-up password that is also a long hexadecimal string.
     docs = spark.createDataFrame([(1, "é password=0123456789abcdef0123456789 end")], "doc_id long, text string")
