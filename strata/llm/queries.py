@@ -7,9 +7,32 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import chat, chunks, contamination, interpolation, language, packing, quality, secrets, shards, simhash
+from strata.llm import (
+    chat,
+    chunks,
+    contamination,
+    divergence,
+    interpolation,
+    language,
+    negatives,
+    packing,
+    quality,
+    secrets,
+    shards,
+    simhash,
+    urls,
+)
 from strata.llm.storage import table
 
+#: Sites that are let in or kept out: host, beginning of the path, whether it is allowed.
+SITE_RULES = [
+    ("com", "/", True),
+    ("example.com", "/en/", False),
+    ("www.example.com", "/en/", True),
+    ("net", "/es/", False),
+    ("net", "/fr/", False),
+]
+
 
 def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """All documents packed into sequences of at most 2048 tokens, with a checksum of each piece's ids."""
@@ -126,3 +149,19 @@ def reply_example_digests(conversations: DataFrame) -> DataFrame:
         F.sha2(replies, 256).alias("loss_sha256"),
         "formatted_chars",
     )
+
+
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each source's words lie from other sources of its language, and the terms that set it apart."""
+    return divergence.audit_sources(table(spark, data_dir, "documents"))
+
+
+def hard_negatives(vectors: DataFrame) -> DataFrame:
+    """Hard negatives for the positives of every hundredth vector, searched among all vectors."""
+    return negatives.mine_hard_negatives(vectors, vectors["vec_id"] % 100 == 0)
+
+
+def page_verdicts(pages: DataFrame, redirects: DataFrame) -> DataFrame:
+    """Every page with the site rule that fits its address and whether it is let in."""
+    rules = pages.sparkSession.createDataFrame(SITE_RULES, "host string, path string, allow boolean")
+    return urls.judge_pages(pages, rules, redirects).select("page_id", "host", "path", "rule", "verdict")
