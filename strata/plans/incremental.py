@@ -114,20 +114,21 @@ def _overwrite_listed(store: TableStore, name: str, model: DataFrame, partitions
     parts = store.partition_columns(name)
     staged_name, batch = store.stage(model, "batch")
     try:
+        stored, types = store.read(name), store.schema(name)
+        listed = reduce(
+            lambda a, b: a | b,
+            [
+                reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.lit(v).cast(types[c].dataType)) for c, v in spec.items()])
+                for spec in partitions
+            ],
+        )
+        # A list may name only some of the partition columns, so what it covers is looked up.
+        emptied = partition_values(stored.where(listed), parts)
         touched = partition_values(batch, parts)
         if touched:
-            types = store.schema(name)
-            listed = reduce(
-                lambda a, b: a | b,
-                [
-                    reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.lit(v).cast(types[c].dataType)) for c, v in spec.items()])
-                    for spec in partitions
-                ],
-            )
-            kept = store.read(name).where(_partition_filter(parts, touched) & ~listed)
+            kept = stored.where(_partition_filter(parts, touched) & ~listed)
             store.overwrite_partitions(name, kept.unionByName(batch))
-        gone = [spec for spec in partitions if not any(all(str(t[c]) == str(v) for c, v in spec.items()) for t in touched)]
-        store.drop_partitions(name, gone)
+        store.drop_partitions(name, [p for p in emptied if p not in touched])
     finally:
         store.drop(staged_name)
 

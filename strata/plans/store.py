@@ -121,8 +121,7 @@ class TableStore:
 
     def read(self, name: str) -> DataFrame:
         table = self.spark.table(self.qualified(name))
-        layout = self._layout.get(name)
-        texts = [c for c in (layout[0] if layout else []) if isinstance(table.schema[c].dataType, T.StringType)]
+        texts = [c for c in self.partition_columns(name) if isinstance(table.schema[c].dataType, T.StringType)]
         return table.withColumns({c: F.when(F.col(c) == EMPTY_TEXT, "").otherwise(F.col(c)) for c in texts}) if texts else table
 
     def schema(self, name: str) -> T.StructType:

@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import rows
+from tests.conftest import rows
 from strata.functions import dates, strings
 from strata.plans.incremental import run_incremental
 from strata.plans.run_log import current_rows, high_water_mark, log_run
@@ -139,3 +139,19 @@ def test_spine_has_the_last_partial_period(spark):
 def test_right(spark):
     found = spark.createDataFrame([("abcdef",)], "s string").select(*(strings.right("s", n) for n in (2, 0, -2, 9))).first()
     assert tuple(found) == ("ef", "", "bcdef", "abcdef")
+
+
+def test_another_session_reads_empty_partitions_right(spark, store):
+    store.build_table("t", spark.createDataFrame([(1, ""), (2, "a")], "id int, part string"), partition_by="part")
+    again = type(store)(spark, store.db)
+    run_incremental(again, "t", spark.createDataFrame([(3, "")], "id int, part string"), strategy="delete+insert", unique_key="id")
+    assert rows(type(store)(spark, store.db).read("t"), "id", "part") == [(1, ""), (2, "a"), (3, "")]
+
+
+def test_static_overwrite_empties_all_that_a_partial_list_covers(spark, store):
+    old = [(1, "jan", "web"), (2, "jan", "app"), (3, "feb", "app"), (4, "feb", "web")]
+    schema = "id int, month string, channel string"
+    store.build_table("t", spark.createDataFrame(old, schema), partition_by=["month", "channel"])
+    batch = spark.createDataFrame([(9, "jan", "web"), (8, "feb", "web")], schema)
+    run_incremental(store, "t", batch, strategy="insert_overwrite", partitions=[{"month": "jan"}])
+    assert rows(store.read("t"), "id") == [(3,), (4,), (8,), (9,)]
