@@ -13,6 +13,7 @@ sequences.
 
 from __future__ import annotations
 
+import json
 import os
 import re
 from bisect import bisect_right, insort
@@ -21,6 +22,7 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
@@ -31,8 +33,10 @@ TIERS = (256, 512, 1024, 2048)
 BUFFER_TOKENS = 1 << 20
 #: Tokens of a step group.
 STEP_TOKENS = 1 << 17
-#: Distinct words whose ids a worker remembers.
-REMEMBERED = 400_000
+#: How byte-level vocabularies split a text before they merge bytes.
+PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: White space that is too long for the faster splitter.
+LONG_SPACE = re.compile(r"\s{1000}")
 
 SCHEMA = (
     "doc_id long, start long, length long, ids binary, doc_tokens long, "
@@ -40,35 +44,48 @@ SCHEMA = (
 )
 
 
+def _byte_ranks(path: str) -> dict[bytes, int] | None:
+    """The vocabulary in ``path`` by bytes, if it is byte-level with ids in the order of merges; else none.
+
+    Such files write printable Latin-1 bytes as themselves, the others as the characters from 256 on.
+    """
+    with open(path, encoding="utf-8") as file:
+        rules = json.load(file)
+    model, split = rules["model"], rules["pre_tokenizer"] or {}
+    if (model["type"], split.get("type"), split.get("add_prefix_space"), rules["normalizer"]) != ("BPE", "ByteLevel", False, None):
+        return None
+    shown = [b for b in range(256) if 33 <= b < 127 or b > 160 and b != 173]
+    hidden = [b for b in range(256) if b not in shown]
+    to_byte = {chr(b): b for b in shown} | {chr(256 + i): b for i, b in enumerate(hidden)}
+    special = {token["content"] for token in rules["added_tokens"]}
+    vocab = {token: i for token, i in model["vocab"].items() if token not in special}
+    merged = ["".join(m if isinstance(m, list) else m.split(" ")) for m in model["merges"]]
+    if [vocab.get(token) for token in merged] != list(range(256, len(vocab))):
+        return None
+    return {bytes(map(to_byte.__getitem__, token)): i for token, i in vocab.items()}
+
+
 @lru_cache(maxsize=1)
 def load_encoder(path: str) -> Callable[[list[str]], list[bytes]]:
-    """Encoder of texts to little-endian 32-bit ids with the byte-level tokenizer in ``path``.
+    """Encoder of texts to little-endian 32-bit ids with the tokenizer in ``path``.
 
-    Its split pattern always starts a token at a single space between two other
-    characters. So the words behind such spaces are encoded on their own, each
-    with its space, and the ids of those seen before are remembered. Texts with
-    other white space beside a space are encoded whole.
+    Strings of special tokens inside a text are ordinary text. Byte-level
+    vocabularies are applied by a faster library that gives the same ids; texts
+    with very long white space, which it can't split, and other vocabularies go
+    through the tokenizer itself.
     """
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tokenizer = Tokenizer.from_file(path)
     tokenizer.encode_special_tokens = True
-    uneven = re.compile(r" \s|\s ")
-    known: dict[str, bytes] = {}
-
-    def ids(texts: list[str]) -> list[bytes]:
-        found = tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(x.ids, dtype="<u4").tobytes() for x in found]
-
-    def encode(texts: list[str]) -> list[bytes]:
-        parts = [[t] if uneven.search(t) else t.split(" ") for t in texts]
-        if len(known) > REMEMBERED:
-            known.clear()
-        fresh = list({word for part in parts for word in part[1:]}.difference(known))
-        known.update(zip(fresh, ids([" " + word for word in fresh])))
-        heads = ids([part[0] for part in parts])
-        return [head + b"".join(map(known.__getitem__, part[1:])) for head, part in zip(heads, parts)]
-
-    return encode
+    ranks = _byte_ranks(path)
+    fast = ranks and tiktoken.Encoding("vocabulary", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+
+    def ids(text: str) -> list[int]:
+        if fast and not LONG_SPACE.search(text):
+            return fast.encode_ordinary(text)
+        return tokenizer.encode(text, add_special_tokens=False).ids
+
+    return lambda texts: [np.array(ids(text), dtype="<u4").tobytes() for text in texts]
 
 
 class Packer:

@@ -9,6 +9,7 @@ import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from strata.llm import chat, chunks, contamination, interpolation, language, packing, quality, secrets, simhash
 from strata.llm.components import connected_components
@@ -184,18 +185,36 @@ def test_texts_without_common_words_are_dropped(spark):
     assert [r.doc_id for r in judged.where("not kept").collect()] == [60]
 
 
-def test_packed_ids_equal_the_tokenizer(spark, tokenizer_path):
-    from tokenizers import Tokenizer
-
-    texts = ["plain words here", "  two  spaces ", "tab\t here \n line", " lead", "", "no-break  space", "x " * 3_000]
+@pytest.mark.parametrize("vocabulary", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_packed_ids_equal_the_tokenizer(spark, tokenizer_path, vocabulary):
+    tokenizer_path = tokenizer_path.replace("byte_bpe_50k.json", vocabulary)
+    texts = ["plain words here", "  two  spaces ", "tab\t here \n line", " lead", "", "no-break  space", "x " * 3_000, " " * 200_000 + "a", "end <|endoftext|> it"]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
     ids = {}
     for row in packing.pack_documents(docs, tokenizer_path).orderBy("doc_id", "start").collect():
         ids.setdefault(row.doc_id, []).extend(np.frombuffer(row.ids, dtype="<u4").tolist())
     tokenizer = Tokenizer.from_file(tokenizer_path)
+    tokenizer.encode_special_tokens = True
     assert ids == {i: [*tokenizer.encode(t, add_special_tokens=False).ids, 1] for i, t in enumerate(texts)}
 
 
+def test_sequences_hold_every_token_once_without_gaps(spark, tokenizer_path):
+    rng = random.Random(7)
+    docs = [(i, " ".join(rng.choices(["word", "a", "rare!", "é"], k=rng.choice([0, 3, 40, 300, 5_000])))) for i in range(300)]
+    rows = packing.pack_documents(spark.createDataFrame(docs, "doc_id long, text string").repartition(3), tokenizer_path).collect()
+    for key, place, whole in (("doc_id", "start", True), ("sequence_id", "offset", False)):
+        groups = {}
+        for row in rows:
+            groups.setdefault(row[key], []).append((row[place], row.length, row.doc_tokens, row.context))
+        for pieces in groups.values():
+            pieces.sort()
+            ends = [at + length for at, length, *_ in pieces]
+            assert [at for at, *_ in pieces] == [0, *ends[:-1]]
+            assert ends[-1] == pieces[0][2] if whole else ends[-1] <= pieces[0][3] <= 2048
+    padding = sum({r.sequence_id: r.context for r in rows}.values()) - sum(r.length for r in rows)
+    assert len({r.doc_id for r in rows}) == 300 and padding <= 3 * 2048
+
+
 def test_packed_keys_round_trip():
     keys = np.unique(np.random.default_rng(2).integers(0, 1 << 64, 1_000, dtype=np.uint64))
     assert (interpolation.unpack_keys(interpolation.pack_keys(keys)) == keys).all()
