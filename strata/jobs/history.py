@@ -7,7 +7,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.jobs.common import Project, ntz
+from strata.jobs.common import Project
 from strata.operators import history as h
 from strata.plans.snapshot import apply_change_set, run_snapshot, snapshot_change_set
 
@@ -25,11 +25,12 @@ def members_at(changes: DataFrame, run_ts: _dt.datetime) -> DataFrame:
     the latest is the greatest updated_at, ties going to the greatest
     ingested_at.
     """
-    known = changes.where(
-        F.col("updated_at").isNotNull() & (F.col("updated_at") <= ntz(run_ts)) & (F.col("ingested_at") <= ntz(run_ts))
-    )
-    latest = h.latest_rows(known, KEY, ["updated_at", "ingested_at"])
-    return latest.where(F.col("op") != "delete").select(*TRACKED, "updated_at")
+    # One piece of text, as a job of many runs would spend much of its time on building plans.
+    known = f"updated_at <= timestamp_ntz'{run_ts}' AND ingested_at <= timestamp_ntz'{run_ts}'"
+    fields = ", ".join(["updated_at", "ingested_at", "op", *TRACKED])
+    latest = f"SELECT max(struct({fields})) AS r FROM {{changes}} WHERE {known} GROUP BY account_id"
+    columns = ", ".join(f"r.{c}" for c in [*TRACKED, "updated_at"])
+    return changes.sparkSession.sql(f"SELECT {columns} FROM ({latest}) WHERE r.op != 'delete'", changes=changes)
 
 
 def _runs(p: Project, runs, **options) -> DataFrame:

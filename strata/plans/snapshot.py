@@ -97,13 +97,62 @@ def apply_change_set(store: TableStore, name: str, changes: DataFrame, run_ts: _
     # A run may be repeated with rows that came late: what it closed before stays closed.
     closed_before = stored.where(F.col(CLOSED_BY) == label)
     rows = versions.unionByName(fresh).unionByName(closed_before)
+    _write_versions(store, name, rows)
+    return read_history(store, name)
+
+
+def _write_versions(store: TableStore, name: str, rows: DataFrame) -> None:
+    """Replace the open partition and the run's own with ``rows``."""
     # Count the open versions while writing them: if none remain, the open
     # partition is not rewritten by the overwrite and must be dropped.
     seen = Observation("snapshot_open_rows")
     store.overwrite_partitions(name, rows.observe(seen, F.count_if(F.col(CLOSED_BY).isNull()).alias("n_open")))
     if seen.get["n_open"] == 0:
         store.drop_partitions(name, [{CLOSED_BY: None}])
-    return read_history(store, name)
+
+
+def _advance(key: Sequence[str], columns: Sequence[str], strategy: str, updated_at: str, check_cols: Sequence[str], deletes: bool) -> str:
+    """SQL for the partitions that a run writes: all open versions after it, and those that it closes.
+
+    One join pairs the source's rows with the open versions. As text it takes
+    a fraction of the calls that the same plan needs when built column by column.
+    """
+    if strategy == "timestamp":
+        stamp, differs = f"s.`{updated_at}`", f"s.`{updated_at}` > o.updated_at"
+    elif strategy == "check" and check_cols:
+        stamp, differs = "timestamp_ntz'{run}'", "NOT (" + " AND ".join(f"s.`{c}` <=> o.`{c}`" for c in check_cols) + ")"
+    else:
+        raise ValueError("the check strategy needs check_cols" if strategy == "check" else f"unknown snapshot strategy {strategy!r}")
+    keys, names = ", ".join(f"`{k}`" for k in key), ", ".join(f"cast(`{k}` as string)" for k in key)
+    old = {c: f"o.`{c}`" for c in columns} | {"valid_to": "closed", CLOSED_BY: "if(closed is null, null, timestamp_ntz'{run}')"}
+    parts = [f"coalesce(regexp_replace(cast(s.`{k}` as string), r'([\\\\|])', r'\\\\$1'), r'\\N')" for k in key]
+    new = {c: f"s.`{c}`" for c in columns} | {
+        "updated_at": "stamp",
+        "valid_from": "stamp",
+        "valid_to": "cast(null as timestamp_ntz)",
+        "scd_id": f"md5(concat_ws('|', {', '.join(parts)}, coalesce(cast(stamp as string), '')))",
+        CLOSED_BY: "cast(null as timestamp_ntz)",
+    }
+    # Only a key that had left can come back with a version that was closed before.
+    closed = f"(SELECT scd_id FROM {{stored}} WHERE {CLOSED_BY} IS NOT NULL)"
+    known = f"LEFT ANTI JOIN {closed} c ON returned AND v.scd_id = c.scd_id" if deletes else ""
+    version = lambda fields: "named_struct(" + ", ".join(f"'{c}', {fields[c]}" for c in [*columns, CLOSED_BY]) + ")"
+    return f"""
+WITH given AS (
+  SELECT {keys}, if(count(*) > 1, raise_error(concat('the snapshot source has several rows for the key ', concat_ws(', ', {names}))),
+         first(struct(*))) AS s FROM {{source}} GROUP BY {keys}),
+paired AS (
+  SELECT s, o, cast({stamp} as timestamp_ntz) AS stamp, s is not null AND o is not null AND {differs} AS changed
+  FROM given g FULL JOIN (SELECT {keys}, struct(*) AS o FROM {{stored}} WHERE {CLOSED_BY} IS NULL) h ON {" AND ".join(f"g.`{k}` = h.`{k}`" for k in key)}),
+ended AS (
+  SELECT *, CASE WHEN changed THEN stamp {"WHEN s is null THEN timestamp_ntz'{run}'" if deletes else ""} END AS closed FROM paired),
+versions AS (
+  SELECT s is not null AND o is null AS returned, explode(array_compact(array(
+    if(o is null, null, {version(old)}), if(s is not null AND (o is null OR changed), {version(new)}, null)))) AS v FROM ended)
+SELECT v.* FROM versions {known}
+UNION ALL
+SELECT {", ".join(f"`{c}`" for c in [*columns, CLOSED_BY])} FROM {{stored}} WHERE {CLOSED_BY} = timestamp_ntz'{{run}}'
+"""
 
 
 def run_snapshot(
@@ -119,6 +168,12 @@ def run_snapshot(
     hard_deletes: bool = False,
 ) -> DataFrame:
     """One snapshot run at ``run_ts``; returns the stored history."""
+    if store.kind(name) == "table":
+        stored = store.read(name)
+        columns = [c for c in stored.columns if c != CLOSED_BY]
+        sql = _advance(key, columns, strategy, updated_at, check_cols or [], hard_deletes).replace("{run}", str(run_ts))
+        _write_versions(store, name, store.spark.sql(sql, source=source, stored=stored))
+        return read_history(store, name)
     _, changes = snapshot_change_set(
         store, name, source, key, tracked, run_ts,
         strategy=strategy, updated_at=updated_at, check_cols=check_cols, hard_deletes=hard_deletes,
