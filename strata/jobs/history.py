@@ -7,8 +7,10 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.jobs.common import Project
+from strata.jobs.common import Project, ntz
 from strata.operators import history as h
+from strata.plans.change_history import apply_changes, bucket_count
+from strata.plans.incremental import run_incremental
 from strata.plans.snapshot import apply_change_set, run_snapshot, snapshot_change_set
 
 HISTORY = "member_history"
@@ -72,6 +74,44 @@ def visits_member_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     return h.version_at(visits, h.change_versions(log, KEY, TRACKED), KEY, "last_visit_date", picked)
 
 
+REPORT_TIMES = [_dt.datetime(2024, m, 1) for m in range(1, 8)]
+
+
+def _members_on(changes: DataFrame, times: list[_dt.datetime]) -> DataFrame:
+    """(report_date, account_id, tier) of the members at each time, by the change that held just before it."""
+    held = lambda t: (F.col("updated_at") < t) & F.coalesce(F.col("valid_to") >= t, F.lit(True))
+    dates = F.transform(F.filter(F.array(*map(ntz, times)), held), lambda t: t.cast("date"))
+    return changes.where("op = 'upsert'").select(F.explode(dates).alias("report_date"), "account_id", "tier")
+
+
+def member_counts_restated(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Members per tier at each month's start as first known, and as known after late changes.
+
+    Each month's run puts the changes that have arrived into the stored history
+    and keeps the members as it sees them. Changes that arrive later move the
+    history, not those figures.
+    """
+    p = Project(spark, data_dir, "member_counts_restated")
+    feed = p.read("member_changes").select("account_id", "updated_at", "ingested_at", "op", "tier")
+    buckets, since = bucket_count(feed), ntz("0001-01-01")
+    for at in [*REPORT_TIMES, None]:
+        arrived = (F.col("ingested_at") >= since) & (F.col("ingested_at") < ntz(at) if at else F.lit(True))
+        changes = apply_changes(p.store, "member_changes_kept", feed.where(arrived), KEY, "updated_at", "ingested_at", buckets)
+        if at:
+            since = ntz(at)
+            run_incremental(
+                p.store, "members_first_known", _members_on(changes, [at]), strategy="insert_overwrite", partition_by="report_date"
+            )
+    first = p.store.read("members_first_known").withColumn("first", F.lit(1))
+    final = _members_on(changes, REPORT_TIMES).withColumn("final", F.lit(1))
+    both = first.join(final, ["report_date", "account_id", "tier"], "full")
+    return both.groupBy("report_date", "tier").agg(
+        F.count("first").alias("n_first"),
+        F.count("final").alias("n_final"),
+        F.count_if(F.col("first").isNull() | F.col("final").isNull()).alias("n_changed"),
+    )
+
+
 def snapshot_merge_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the last run's change set twice; the second application changes nothing."""
     p = Project(spark, data_dir, "snapshot_merge_replay")
@@ -115,3 +155,16 @@ SELECT t.visit_id, t.loaded_at, t.account_id, t.last_visit_date, t.amount, v.tie
 FROM visits t LEFT JOIN v ON v.account_id = t.account_id AND v.op != 'delete' AND v.updated_at <= t.last_visit_date
   AND (v.nxt IS NULL OR t.last_visit_date < v.nxt)
 """
+
+RESTATED_MEMBERS_SQL = """
+WITH m AS (SELECT unnest(generate_series(TIMESTAMP '2024-01-01', TIMESTAMP '2024-07-01', INTERVAL 1 MONTH)) AS month),
+     c AS (SELECT DISTINCT account_id, updated_at, ingested_at, op, tier FROM member_changes WHERE updated_at IS NOT NULL),
+     a AS (SELECT month, account_id, arg_max(struct_pack(op := op, tier := tier), (updated_at, ingested_at)) FILTER (WHERE ingested_at < month) AS f,
+                  arg_max(struct_pack(op := op, tier := tier), (updated_at, ingested_at)) AS l
+           FROM m JOIN c ON updated_at < month GROUP BY ALL),
+     v AS (SELECT month, account_id, f.tier AS tier, 1 AS first, 0 AS final FROM a WHERE f.op = 'upsert'
+           UNION ALL SELECT month, account_id, l.tier, 0, 1 FROM a WHERE l.op = 'upsert'),
+     g AS (SELECT month, account_id, tier, sum(first) AS first, sum(final) AS final FROM v GROUP BY ALL)
+SELECT CAST(month AS DATE), tier, CAST(sum(first) AS BIGINT), CAST(sum(final) AS BIGINT), count(*) FILTER (WHERE first != final)
+FROM g GROUP BY ALL
+"""

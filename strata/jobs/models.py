@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from strata.jobs.common import VISIT_MODEL_SQL, Project, ntz
 from strata.plans.incremental import run_incremental
+from strata.plans.layout import files_needed, interleaved
 from strata.plans.materialize import (
     build_empty, build_not_null, build_under_contract, swap_kind, update_table, view_under_contract,
 )
@@ -38,6 +39,13 @@ def visits_partitioned_clustered(spark: SparkSession, data_dir: str) -> DataFram
     return table.select(*model.columns)
 
 
+def visits_two_key_layout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the visits so that filters on the account and on the day both skip most of 96 files, and report how many each needs."""
+    p = Project(spark, data_dir, "visits_two_key_layout")
+    table = p.store.build_table("visits_by_two_keys", interleaved(p.read("visits"), ["account_id", "last_visit_date"], 96))
+    return files_needed(table, {"account_id": F.col("account_id"), "visit_day": F.to_date("last_visit_date")})
+
+
 def visits_view_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create or replace the visit model as a view over the current visits rows."""
     p = Project(spark, data_dir, "visits_view_build")

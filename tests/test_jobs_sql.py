@@ -36,6 +36,7 @@ PAIRS = [
     (incremental.rows_to_replace, incremental.REPLACED_ROWS_SQL),
     (incremental.distinct_partitions, incremental.BATCH_PARTITIONS_SQL),
     (incremental.correction_revenue_report, incremental.CORRECTED_REVENUE_SQL),
+    (history.member_counts_restated, history.RESTATED_MEMBERS_SQL),
     (quality.test_summary, quality.NULL_AMOUNT_TEST_SQL),
     (quality.test_limit, quality.CAPPED_NULL_AMOUNT_TEST_SQL),
     (quality.test_singular, quality.LATE_ARRIVAL_TEST_SQL),
