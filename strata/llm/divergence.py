@@ -218,7 +218,9 @@ def audit_sources(
 
     paths = shares.groupBy("lang", "term").agg(F.sort_array(F.collect_list(F.struct("place", "share", "absent"))).alias("path"))
     paths = paths.groupBy("lang", "path").agg(F.count("*").alias("terms"))
-    paths = paths.repartitionByRange("lang", "path").sortWithinPartitions("lang", "path")
+    # Paths with one beginning belong to one tree; a beginning of very many paths is split.
+    paths = paths.withColumn("start", F.slice("path", 1, 4)).hint("rebalance", "lang", "start").drop("start")
+    paths = paths.sortWithinPartitions("lang", "path")
     both = paths.mapInArrow(_correct_pairs, "lang string, place int, other int, distance long")
 
     near = single.where("place < other").union(both).groupBy("lang", "place", "other").agg(F.sum("distance").alias("value"))
