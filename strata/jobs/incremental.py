@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from strata.jobs.common import CORRECTIONS_FROM, VISIT_COLUMNS, Project, ntz
 from strata.operators import incremental as ops
+from strata.plans.incremental import check_rewritten, new_input, partition_files, run_incremental
 from strata.plans.run_log import current_rows, high_water_mark, log_run
-from strata.plans.incremental import new_input, run_incremental
 from strata.plans.schema import SchemaDriftError, changes_frame, schema_changes
 
 TABLE = "visits_incremental"
@@ -190,13 +190,17 @@ def apply_redates(p: Project) -> DataFrame:
     """Replace visits whose time was corrected, in a table partitioned by the day of the visit.
 
     The corrections come in two batches. Each rewrites the days that its rows
-    have and had, and no others.
+    have and had, and no others, which is checked by the files of all days.
     """
     columns = ["visit_id", "account_id", "last_visit_date", "loaded_at", "channel", "amount"]
     redates = _with_day(p.read("visit_redates").select(*columns))
     second = F.col("loaded_at") >= ntz("2024-08-25 00:00:00")
-    for batch in (redates.where(~second), redates.where(second)):
+    for number, batch in enumerate((redates.where(~second), redates.where(second))):
+        replaced = ops.rows_to_replace(p.store.read(TABLE), batch, "visit_id")
+        days = p.store.build_table(f"days_{number}", batch.select("visit_day").union(replaced.select("visit_day")).distinct())
+        before = p.store.build_table(f"files_{number}", partition_files(p.store, TABLE))
         run_incremental(p.store, TABLE, batch, strategy="delete+insert", unique_key="visit_id")
+        check_rewritten(before, partition_files(p.store, TABLE), days)
     return p.store.read(TABLE)
 
 
@@ -204,7 +208,7 @@ def incremental_partitioned_delete_insert(spark: SparkSession, data_dir: str) ->
     """All visits by day, after two batches of corrected visit times."""
     p = Project(spark, data_dir, "incremental_partitioned_delete_insert")
     visits = p.read("visits").select("visit_id", "account_id", "last_visit_date", "loaded_at", "channel", "amount")
-    p.store.build_table(TABLE, _with_day(visits), partition_by="visit_day")
+    p.store.build_table(TABLE, _with_day(visits), partition_by="visit_day", index_key="visit_id")
     return apply_redates(p)
 
 

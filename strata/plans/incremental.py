@@ -27,6 +27,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from strata.operators import incremental as ops
+from strata.plans.key_index import partitions_holding
 from strata.plans.schema import ContractColumn, check_no_drift, enforce_contract, evolve_columns, schema_changes
 from strata.plans.store import TableStore, partition_values
 
@@ -74,8 +75,9 @@ def _touched_delete_insert(
     """Delete+insert that rewrites only the partitions it touches.
 
     Touched partitions are those of the batch plus those holding the rows it
-    replaces (a key can move between partitions); finding the latter reads
-    only the key and partition columns. The touched partitions are then
+    replaces (a key can move between partitions). The latter are looked for in
+    the partitions that the table's key index names or, without one, in all,
+    reading only the key and partition columns. The touched partitions are then
     rewritten in one dynamic-overwrite job that reads them (Spark replaces
     partition directories only at commit), and partitions left empty are
     dropped.
@@ -86,7 +88,11 @@ def _touched_delete_insert(
         staged_name, batch = store.stage(batch, "batch")
     try:
         target = store.read(name)
-        matched = ops.rows_to_replace(target, batch, keys, predicates)
+        searched, candidates = target, partitions_holding(store, name, batch, keys)
+        if candidates is not None:
+            found = partition_values(candidates, parts)
+            searched = target.where(_partition_filter(parts, found)) if found else target.limit(0)
+        matched = ops.rows_to_replace(searched, batch, keys, predicates)
         touched_df = batch.select(*parts).unionByName(matched.select(*parts)).distinct()
         touched = partition_values(touched_df, parts)
         if not touched:
@@ -95,7 +101,7 @@ def _touched_delete_insert(
         rewritten = ops.delete_insert(inside, batch, keys, predicates)
         seen = Observation("touched_partitions")
         observed = rewritten.observe(seen, F.collect_set(F.struct(*parts)).alias("written"))
-        store.overwrite_partitions(name, observed)
+        store.overwrite_partitions(name, observed, fresh=batch)
         written = [r.asDict() for r in seen.get["written"]]
         emptied = [v for v in touched if v not in written]
         store.drop_partitions(name, emptied)
@@ -104,6 +110,21 @@ def _touched_delete_insert(
             store.drop(staged_name)
 
 
+def partition_files(store: TableStore, name: str) -> DataFrame:
+    """The files of a partitioned table: its partition columns, ``file`` and ``written``, when it was last changed."""
+    kept = [F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_modification_time").alias("written")]
+    return store.read(name).select(*store.partition_columns(name), *kept).distinct()
+
+
+def check_rewritten(before: DataFrame, after: DataFrame, allowed: DataFrame) -> None:
+    """Raise if a partition's files differ between two ``partition_files`` and it isn't one of ``allowed``."""
+    parts = allowed.columns
+    changed = before.exceptAll(after).unionByName(after.exceptAll(before)).select(*parts).distinct()
+    wrong = changed.exceptAll(allowed.distinct()).limit(5).collect()
+    if wrong:
+        raise RuntimeError(f"partitions without rows of the batch were rewritten: {', '.join(map(str, wrong))}")
+
+
 def _overwrite_listed(store: TableStore, name: str, model: DataFrame, partitions: Sequence[dict]) -> None:
     """Empty the listed partitions and insert the whole batch.
 

@@ -34,6 +34,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from strata.plans import key_index
 from strata.plans.schema import align_to, ddl_columns
 from strata.plans.workspace import Database
 
@@ -158,7 +159,10 @@ class TableStore:
         if kind == "view":
             self.spark.sql(f"DROP VIEW IF EXISTS {self.qualified(name)}")
         elif kind == "table":
+            index = key_index.index_of(self, name)
             self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(name)}")
+            if index:
+                self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(index[0])}")
         self._layout.pop(name, None)
 
     def _rename(self, src: str, dst: str) -> None:
@@ -213,11 +217,14 @@ class TableStore:
         partition_by: str | Sequence[str] | None = None,
         cluster_by: str | Sequence[str] | None = None,
         table_type: str = "fact",
+        index_key: str | Sequence[str] | None = None,
     ) -> DataFrame:
         """Replace ``name`` (table, view or nothing) with the rows of ``df``.
 
         The rows are written to a staging table first; the old relation is
-        replaced only after that write has committed.
+        replaced only after that write has committed. ``index_key`` names the
+        columns by which a partitioned table's rows will be replaced, for a
+        lookup that doesn't read the table (``strata.plans.key_index``).
         """
         if table_type not in ("fact", "dimension"):
             raise ValueError(f"unknown table_type {table_type!r}; use 'fact' or 'dimension'")
@@ -225,6 +232,8 @@ class TableStore:
         staged = f"{name}__stage_{uuid.uuid4().hex[:8]}"
         try:
             self._write_new(staged, df, partition_by, cluster_by, table_type)
+            if index_key and partition_by:
+                key_index.build_index(self, staged, _as_list(index_key))
         except Exception:
             if self.exists(staged):
                 self.drop(staged)
@@ -256,18 +265,21 @@ class TableStore:
         return out
 
     def rewrite(self, name: str, df: DataFrame) -> DataFrame:
-        """Replace a table's rows with ``df``, keeping its partitioning and layout."""
+        """Replace a table's rows with ``df``, keeping its partitioning, layout and index."""
+        index = key_index.index_of(self, name)
         return self.build_table(
             name,
             df,
             partition_by=self.partition_columns(name),
             cluster_by=self.cluster_columns(name),
             table_type=self.table_type(name),
+            index_key=index and index[1],
         )
 
     # -- incremental writes -------------------------------------------------------
     def append(self, name: str, df: DataFrame) -> None:
         """Insert every row of ``df``, matching columns by name."""
+        key_index.add_keys(self, name, df)
         self._arranged(name, df).write.insertInto(self.qualified(name))
 
     def _arranged(self, name: str, df: DataFrame) -> DataFrame:
@@ -292,11 +304,15 @@ class TableStore:
                 "an overwrite would erase untouched partitions"
             )
 
-    def overwrite_partitions(self, name: str, df: DataFrame) -> None:
-        """Replace exactly the partitions that ``df`` has rows for."""
+    def overwrite_partitions(self, name: str, df: DataFrame, fresh: DataFrame | None = None) -> None:
+        """Replace exactly the partitions that ``df`` has rows for.
+
+        ``fresh`` are those of its rows that the table didn't hold, if that is known.
+        """
         if not self.partition_columns(name):
             raise ValueError(f"table {name} is not partitioned; insert_overwrite needs partition_by")
         self._check_dynamic(name)
+        key_index.add_keys(self, name, df if fresh is None else fresh)
         self._arranged(name, df).write.insertInto(self.qualified(name), overwrite=True)
 
     def drop_partitions(self, name: str, specs: Sequence[Mapping[str, object]]) -> None:

@@ -1,11 +1,15 @@
 import datetime as dt
+import random
 
 import pytest
 from pyspark.sql import functions as F
 
 from strata.operators import incremental as ops
-from strata.plans.incremental import run_incremental
+from strata.plans import key_index
+from strata.plans.incremental import check_rewritten, partition_files, run_incremental
+from strata.plans.key_index import partitions_holding
 from strata.plans.schema import SchemaDriftError
+from strata.plans.store import TableStore
 from tests.conftest import rows
 
 
@@ -161,3 +165,36 @@ def test_redated_rows_leave_files_of_other_days_alone(spark, store):
     after = files()
     assert after["wed"] == before["wed"] and after["tue"] != before["tue"]
     assert store.list_partitions("days") == ["day=tue", "day=wed"]
+
+
+def test_the_key_index_names_the_partitions_of_every_write(spark, store):
+    rng = random.Random(5)
+    schema = "id int, part string, v int"
+    some = lambda n, v: frame(spark, [(rng.choice([None, *range(40)]), rng.choice(["", "a", "b", "c", "d", None]), v) for _ in range(n)], schema)
+    first = some(60, 0)
+    for name, key in (("plain", None), ("indexed", "id")):
+        store.build_table(name, first, partition_by="part", index_key=key)
+    steps = [{"strategy": "delete+insert", "unique_key": "id"}, {"strategy": "append"}, {"strategy": "insert_overwrite"}]
+    for step in range(7):
+        batch = some(5, step + 1)
+        for name in ("plain", "indexed"):
+            run_incremental(store if step % 2 else TableStore(spark, store.db), name, batch, **steps[step % 3])
+        assert rows(store.read("plain")) == rows(store.read("indexed"))
+    store.rewrite("indexed", store.read("indexed"))
+    held = partitions_holding(store, "indexed", frame(spark, [(7, "x", 0)], schema), ["id"])
+    assert rows(held) == rows(store.read("plain").where("id = 7").select("part").distinct())
+    index = key_index.index_of(store, "indexed")[0]
+    assert held.inputFiles() and all(f"/{index}/" in file for file in held.inputFiles())
+    store.drop("indexed")
+    assert not store.exists(index)
+
+
+def test_a_rewritten_partition_without_batch_rows_is_an_error(spark, store):
+    schema = "id int, part string"
+    store.build_table("t", frame(spark, [(1, "a"), (2, "b"), (3, "c")], schema), partition_by="part")
+    before = store.build_table("before", partition_files(store, "t"))
+    run_incremental(store, "t", frame(spark, [(1, "b")], schema), strategy="delete+insert", unique_key="id")
+    allowed = frame(spark, [("a",), ("b",)], "part string")
+    check_rewritten(before, partition_files(store, "t"), allowed)
+    with pytest.raises(RuntimeError, match="part='a'"):
+        check_rewritten(before, partition_files(store, "t"), allowed.where("part = 'b'"))
