@@ -17,16 +17,27 @@ from strata.llm.storage import saved, table
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents in no known language and file the others under the language found."""
+    """Drop documents in no known language and file the others under the language found.
+
+    A document without an id gets a negative one that follows from its text, so
+    that later stages can tell such documents apart.
+    """
     found = language.identify_languages(docs, docs["text"], docs["lang"], docs["source"])
     kept = found.where(F.col("language") != language.UNKNOWN)
-    return kept.withColumn("lang", F.col("language")).select(docs.columns)
+    own = F.coalesce("doc_id", F.xxhash64("text").bitwiseOR(F.lit(-(1 << 63))))
+    return kept.withColumns({"lang": F.col("language"), "doc_id": own}).select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document of each group of near copies, the one with the smallest id."""
-    groups = simhash.near_duplicates(docs, shingle=4, distance=4)
-    return docs.join(groups.where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+    """Keep one document of each group of near copies, the one with the smallest id.
+
+    If several rows have that id, one of them stays. Documents without an id stay.
+    """
+    groups = simhash.near_duplicates(docs, shingle=4, distance=4).where("doc_id = component_id")
+    rows = saved(groups.groupBy("doc_id").agg(F.count("*").alias("n")), "kept")
+    once = docs.join(rows.where("n = 1"), "doc_id", "left_semi")
+    repeated = docs.join(rows.where("n > 1"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return once.unionByName(repeated).unionByName(docs.where("doc_id is null")).select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -26,8 +26,8 @@ BUCKETS = 1 << 14
 TEXT_WEIGHT = 1 / 3
 #: Documents' worth of belief that a group's prior takes from the group above it.
 PRIOR_DOCS = 5.0
-#: Fewest documents with a declared language or suffix for it to count as evidence of its own.
-LEAST_DOCS = 5
+#: The last part of a host's name, as top-level domains are spelled; there are about 1,500 of them.
+SUFFIX = r"[.]([a-z]{2,}|xn--[a-z0-9-]+)$"
 #: What isn't text in a page: scripts, styles, comments, tags and character references.
 MARKUP = r"(?is)<(script|style)\b.*?</\1\s*>|<!--.*?-->|<[^>]*>|&#?\w+;"
 #: The language that a page's markup declares.
@@ -146,14 +146,16 @@ def host_priors(guesses: DataFrame, size: int) -> DataFrame:
 
 
 def _likelihoods(guesses: DataFrame, column: str, size: int) -> dict[str, list[float]]:
-    """Log probability of each frequent value of ``column`` given the language; '' stands for all others."""
-    counts = guesses.where(F.col(column).isNotNull()).groupBy(column, "guess").agg(F.sum("n").alias("n"))
-    counts = counts.where(F.col("n") >= LEAST_DOCS).collect()
-    values = sorted({r[0] for r in counts}) + [""]
-    table = np.ones((len(values), size))
+    """Log probability of each value of ``column`` given the language; '' stands for all others.
+
+    Every value counts once more than it occurs, so a rare one says little.
+    """
+    counts = guesses.where(F.col(column).isNotNull()).groupBy(column, "guess").agg(F.sum("n").alias("n")).collect()
+    place = {value: i for i, value in enumerate(sorted({r[0] for r in counts} | {""}))}
+    table = np.ones((len(place), size))
     for value, guess, n in counts:
-        table[values.index(value), guess] += n
-    return dict(zip(values, np.log(table / table.sum(axis=0)).tolist()))
+        table[place[value], guess] += n
+    return dict(zip(place, np.log(table / table.sum(axis=0)).tolist()))
 
 
 def identify_languages(docs: DataFrame, text: Column, declared: Column, host: Column) -> DataFrame:
@@ -172,7 +174,7 @@ def identify_languages(docs: DataFrame, text: Column, declared: Column, host: Co
         text.alias("text"),
         F.when(tag != "", tag).alias("declared"),
         F.coalesce(F.lower(host), F.lit("")).alias("host"),
-    ).withColumn("suffix", F.when(F.instr("host", ".") > 0, F.substring_index("host", ".", -1)))
+    ).withColumn("suffix", F.nullif(F.regexp_extract("host", SUFFIX, 1), F.lit("")))
     languages, logs = learn_letters(rows)
     size, evidence = len(languages), ("text", "declared", "suffix")
 
