@@ -6,8 +6,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.jobs.common import Project
+from strata.jobs.history import KEY, TRACKED
 from strata.jobs.seeds import seed_dialect, seed_lines
+from strata.operators import history as h
 from strata.operators.incremental import latest_per_key
+from strata.plans.buckets import buckets_for, read_by_key
 from strata.sources.seeds import load_seed
 
 
@@ -49,6 +52,34 @@ def region_revenue_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     return p.store.build_table("region_revenue", report)
 
 
+def account_profile_mart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per account: master data, current e-mail address and visit totals.
+
+    Visits and member versions are stored in equal buckets of the account, so
+    totals and current versions meet without moving visits again.
+    """
+    p = Project(spark, data_dir, "account_profile_mart")
+    visits = p.read("visits").select("visit_id", "account_id", "last_visit_date", "loaded_at", "amount")
+    log = h.latest_rows(p.read("member_changes").where("updated_at is not null"), [*KEY, "updated_at"], ["ingested_at"])
+    grouped = {"bucket_by": "account_id", "buckets": buckets_for(visits.count())}
+    p.store.build_table("latest_visits", latest_per_key(visits, ["visit_id"], "loaded_at"), **grouped)
+    p.store.build_table("member_versions", h.change_versions(log, KEY, TRACKED), **grouped)
+    accounts = p.store.build_table("account_dimension", p.read("accounts"), table_type="dimension")
+
+    totals = read_by_key(p.store, "latest_visits").groupBy("account_id").agg(
+        F.count("*").alias("n_visits"),
+        F.min("last_visit_date").alias("first_visit"),
+        F.max("last_visit_date").alias("last_visit"),
+        F.sum("amount").cast("decimal(22,2)").alias("revenue"),
+    )
+    current = read_by_key(p.store, "member_versions").where("valid_to is null").select("account_id", "email")
+    known = accounts.select("account_id", "account_name", "segment", "tier", F.lit(True).alias("is_known"))
+    mart = totals.join(current, "account_id", "full").join(known, "account_id", "full")
+    columns = ["account_id", "account_name", "segment", "tier", "email", "n_visits", "first_visit", "last_visit", "revenue"]
+    mart = mart.where("is_known or n_visits is not null").fillna(0, "n_visits")
+    return p.store.build_table("account_profiles", mart.select(*columns))
+
+
 # Reference SQL (DuckDB dialect, source tables as views under their own names).
 
 REGION_REVENUE_SQL = """
@@ -62,3 +93,15 @@ SELECT CAST(date_trunc('month', last_visit_date) AS DATE) AS visit_month, region
 FROM v LEFT JOIN s ON lower(trim(v.state)) = s.name LEFT JOIN c ON lower(trim(v.channel)) = c.name
 WHERE rn = 1 GROUP BY 1, 2, 3
 """
+
+ACCOUNT_PROFILES_SQL = """
+WITH v AS (SELECT account_id, count(*) AS n, min(last_visit_date) AS first, max(last_visit_date) AS last, sum(amount) AS revenue
+           FROM (SELECT *, row_number() OVER (PARTITION BY visit_id ORDER BY loaded_at DESC) AS rn FROM visits) WHERE rn = 1 GROUP BY 1),
+     m AS (SELECT *, row_number() OVER (PARTITION BY account_id ORDER BY updated_at DESC, ingested_at DESC) AS rn
+           FROM member_changes WHERE updated_at IS NOT NULL),
+     k AS (SELECT account_id FROM accounts UNION SELECT account_id FROM v)
+SELECT k.account_id, a.account_name, a.segment, a.tier, m.email, coalesce(v.n, 0) AS n_visits, v.first AS first_visit,
+       v.last AS last_visit, CAST(v.revenue AS DECIMAL(22,2)) AS revenue
+FROM k LEFT JOIN accounts a USING (account_id) LEFT JOIN v USING (account_id)
+LEFT JOIN m ON m.account_id = k.account_id AND m.rn = 1 AND m.op != 'delete'
+"""

@@ -19,8 +19,10 @@ Layout options:
 * ``cluster_by``   -- the primary index: rows are range-partitioned and sorted
   on these columns before writing, so each file covers a narrow key range and
   Parquet min/max statistics let readers skip files.
-* ``table_type``   -- ``'fact'`` (default) or ``'dimension'``; recorded on the
-  table. Dimensions are left to the optimizer's size check for broadcasting.
+* ``table_type``   -- ``'fact'`` (default) or ``'dimension'``. A fact table may
+  be stored in buckets of a key (``bucket_by``, see ``strata.plans.buckets``),
+  so that joins on it need no exchange. A dimension is packed into few files;
+  whether it is broadcast is left to the optimizer's size check.
 """
 
 from __future__ import annotations
@@ -40,6 +42,7 @@ from strata.plans.workspace import Database
 
 _PROP_CLUSTER = "strata.cluster_by"
 _PROP_TYPE = "strata.table_type"
+_PROP_BUCKETS = "strata.buckets"
 
 #: How empty text is written in a partition column.
 EMPTY_TEXT = "__EMPTY_TEXT__"
@@ -103,6 +106,7 @@ class TableStore:
         # Layout of the tables this store wrote, so that writes need no
         # catalog round trip to learn it: name -> (partition_by, cluster_by, type).
         self._layout: dict[str, tuple[list[str], list[str], str]] = {}
+        self._buckets: dict[str, tuple[list[str], int] | None] = {}
 
     # -- lookup -----------------------------------------------------------------
     def qualified(self, name: str) -> str:
@@ -149,6 +153,13 @@ class TableStore:
             return self._layout[name][2]
         return self.properties(name).get(_PROP_TYPE, "fact")
 
+    def bucketing(self, name: str) -> tuple[list[str], int] | None:
+        """The key and the number of buckets that a table is stored in, if it is."""
+        if name not in self._buckets:
+            count, _, key = self.properties(name).get(_PROP_BUCKETS, "").partition(" ")
+            self._buckets[name] = (key.split(","), int(count)) if count else None
+        return self._buckets[name]
+
     def list_partitions(self, name: str) -> list[str]:
         return [r[0] for r in self.spark.sql(f"SHOW PARTITIONS {self.qualified(name)}").collect()]
 
@@ -164,12 +175,15 @@ class TableStore:
             if index:
                 self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(index[0])}")
         self._layout.pop(name, None)
+        self._buckets.pop(name, None)
 
     def _rename(self, src: str, dst: str) -> None:
         parts = self.partition_columns(src)
         self.spark.sql(f"ALTER TABLE {self.qualified(src)} RENAME TO {self.qualified(dst)}")
         if src in self._layout:
             self._layout[dst] = self._layout.pop(src)
+        if src in self._buckets:
+            self._buckets[dst] = self._buckets.pop(src)
         if parts:
             self.spark.sql(f"MSCK REPAIR TABLE {self.qualified(dst)} SYNC PARTITIONS")
 
@@ -199,16 +213,29 @@ class TableStore:
         partition_by: Sequence[str],
         cluster_by: Sequence[str],
         table_type: str,
+        bucketing: tuple[list[str], int] | None = None,
     ) -> None:
-        writer = self._stored(laid_out(df, partition_by, cluster_by), partition_by).write.format("parquet").mode("errorifexists")
+        if bucketing:
+            # A bucket's rows come together; adaptive execution still splits a very large one over several files.
+            placed = df.withColumn("__bucket", F.pmod(F.hash(*bucketing[0]), F.lit(bucketing[1])))
+            arranged = placed.hint("rebalance", "__bucket").drop("__bucket")
+        elif table_type == "dimension" and not partition_by and not cluster_by:
+            arranged = df.hint("rebalance")
+        else:
+            arranged = laid_out(df, partition_by, cluster_by)
+        writer = self._stored(arranged, partition_by).write.format("parquet").mode("errorifexists")
         writer = writer.option("partitionOverwriteMode", "dynamic")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        writer.saveAsTable(self.qualified(name))
         props = {_PROP_TYPE: table_type, _PROP_CLUSTER: ",".join(cluster_by)}
+        if bucketing:
+            writer = writer.bucketBy(bucketing[1], *bucketing[0]).sortBy(*bucketing[0])
+            props[_PROP_BUCKETS] = f"{bucketing[1]} {','.join(bucketing[0])}"
+        writer.saveAsTable(self.qualified(name))
         text = ", ".join(f"'{k}' = '{v}'" for k, v in props.items())
         self.spark.sql(f"ALTER TABLE {self.qualified(name)} SET TBLPROPERTIES ({text})")
         self._layout[name] = (list(partition_by), list(cluster_by), table_type)
+        self._buckets[name] = bucketing
 
     def build_table(
         self,
@@ -218,6 +245,8 @@ class TableStore:
         cluster_by: str | Sequence[str] | None = None,
         table_type: str = "fact",
         index_key: str | Sequence[str] | None = None,
+        bucket_by: str | Sequence[str] | None = None,
+        buckets: int = 1,
     ) -> DataFrame:
         """Replace ``name`` (table, view or nothing) with the rows of ``df``.
 
@@ -225,13 +254,18 @@ class TableStore:
         replaced only after that write has committed. ``index_key`` names the
         columns by which a partitioned table's rows will be replaced, for a
         lookup that doesn't read the table (``strata.plans.key_index``).
+        ``bucket_by`` stores a fact table without partitions in that many
+        ``buckets`` of a key; tables to be joined on it need equal numbers.
         """
         if table_type not in ("fact", "dimension"):
             raise ValueError(f"unknown table_type {table_type!r}; use 'fact' or 'dimension'")
         partition_by, cluster_by = _as_list(partition_by), _as_list(cluster_by)
+        bucketing = (_as_list(bucket_by), buckets) if _as_list(bucket_by) else None
+        if bucketing and (partition_by or cluster_by or table_type == "dimension"):
+            raise ValueError("only a fact table without partitions or cluster columns can be stored in buckets")
         staged = f"{name}__stage_{uuid.uuid4().hex[:8]}"
         try:
-            self._write_new(staged, df, partition_by, cluster_by, table_type)
+            self._write_new(staged, df, partition_by, cluster_by, table_type, bucketing)
             if index_key and partition_by:
                 key_index.build_index(self, staged, _as_list(index_key))
         except Exception:
@@ -267,6 +301,7 @@ class TableStore:
     def rewrite(self, name: str, df: DataFrame) -> DataFrame:
         """Replace a table's rows with ``df``, keeping its partitioning, layout and index."""
         index = key_index.index_of(self, name)
+        bucket_by, buckets = self.bucketing(name) or (None, 1)
         return self.build_table(
             name,
             df,
@@ -274,6 +309,8 @@ class TableStore:
             cluster_by=self.cluster_columns(name),
             table_type=self.table_type(name),
             index_key=index and index[1],
+            bucket_by=bucket_by,
+            buckets=buckets,
         )
 
     # -- incremental writes -------------------------------------------------------

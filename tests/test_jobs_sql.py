@@ -76,6 +76,7 @@ PAIRS = [
     (incremental.incremental_partitioned_delete_insert, incremental.REDATED_VISITS_SQL),
     (history.visits_member_as_of, history.MEMBER_AT_VISIT_SQL),
     (marts.region_revenue_mart, marts.REGION_REVENUE_SQL),
+    (marts.account_profile_mart, marts.ACCOUNT_PROFILES_SQL),
 ]
 
 
