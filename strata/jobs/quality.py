@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from strata.functions.dates import elapsed_micros
 from strata.jobs.common import CORRECTIONS_FROM, LEGACY_COLUMNS, Project
 from strata.operators import quality as q
+from strata.plans.repair import key_ranges, repair_copy, store_copy
 
 # The channel values a visit may carry.
 ACCEPTED_CHANNELS = ["web", "app", "email", "partner"]
@@ -57,12 +58,12 @@ def constraint_unique_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def store_failures(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Failing rows of the accepted-values test on channel, kept as a table."""
+    """Failing rows of the accepted-values test on channel, kept as a table beside one with the test's summary."""
     p = Project(spark, data_dir, "store_failures")
     cols = ["visit_id", "account_id", "last_visit_date", "loaded_at", "channel", "amount"]
     failing = q.accepted_values_failures(p.read("visits"), "channel", ACCEPTED_CHANNELS).select(*cols)
     stored = p.store.build_table("accepted_values_visits_channel", failing)
-    q.test_summary(stored).collect()
+    p.store.build_table("accepted_values_visits_channel__summary", q.test_summary(stored))
     return stored
 
 
@@ -87,6 +88,15 @@ def relation_diff_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return q.relation_diff_by(a, b, F.col("last_visit_date").cast("date"), "visit_day", LEGACY_COLUMNS)
 
 
+def legacy_copy_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The row changes that bring the legacy export in line with visits, applied to a stored copy of it."""
+    p = Project(spark, data_dir, "legacy_copy_repair")
+    a, b = legacy_pair(p)
+    part = key_ranges(b, "visit_id")
+    store_copy(p.store, "legacy_copy", b, part)
+    return repair_copy(p.store, "legacy_copy", a, part, "legacy_changes").drop("copies_after")
+
+
 FRESHNESS_AS_OF = _dt.datetime(2024, 9, 1)
 
 
@@ -207,6 +217,13 @@ SELECT coalesce(da.d, db.d) AS visit_day, coalesce(da.n, 0) AS rows_a, coalesce(
 FROM da FULL OUTER JOIN db ON da.d = db.d
 """
 
+LEGACY_CHANGES_SQL = _LEGACY_SIDES + """,
+     t AS (SELECT *, 1 AS n FROM a UNION ALL SELECT *, -1 FROM b),
+     g AS (SELECT * EXCLUDE (n), sum(n) AS n FROM t GROUP BY ALL)
+SELECT * EXCLUDE (n), CASE WHEN n > 0 THEN 'insert' ELSE 'delete' END AS change, CAST(abs(n) AS BIGINT) AS copies
+FROM g WHERE n != 0
+"""
+
 SOURCE_AGES_SQL = """
 WITH m AS (SELECT 'visits' AS source_name, max(loaded_at) AS max_loaded_at FROM visits
            UNION ALL SELECT 'member_changes', max(ingested_at) FROM member_changes),

@@ -55,7 +55,7 @@ def new_input(store: TableStore, name: str, source: DataFrame, column: str) -> D
     return ops.new_rows(source, target, column)
 
 
-def _partition_filter(parts: Sequence[str], values: Sequence[dict]) -> Column:
+def in_partitions(parts: Sequence[str], values: Sequence[dict]) -> Column:
     """A literal predicate selecting exactly the listed partitions (prunes the scan)."""
     terms = [
         reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.lit(v[c])) for c in parts])
@@ -91,13 +91,13 @@ def _touched_delete_insert(
         searched, candidates = target, partitions_holding(store, name, batch, keys)
         if candidates is not None:
             found = partition_values(candidates, parts)
-            searched = target.where(_partition_filter(parts, found)) if found else target.limit(0)
+            searched = target.where(in_partitions(parts, found)) if found else target.limit(0)
         matched = ops.rows_to_replace(searched, batch, keys, predicates)
         touched_df = batch.select(*parts).unionByName(matched.select(*parts)).distinct()
         touched = partition_values(touched_df, parts)
         if not touched:
             return
-        inside = target.where(_partition_filter(parts, touched))
+        inside = target.where(in_partitions(parts, touched))
         rewritten = ops.delete_insert(inside, batch, keys, predicates)
         seen = Observation("touched_partitions")
         observed = rewritten.observe(seen, F.collect_set(F.struct(*parts)).alias("written"))
@@ -147,7 +147,7 @@ def _overwrite_listed(store: TableStore, name: str, model: DataFrame, partitions
         emptied = partition_values(stored.where(listed), parts)
         touched = partition_values(batch, parts)
         if touched:
-            kept = stored.where(_partition_filter(parts, touched) & ~listed)
+            kept = stored.where(in_partitions(parts, touched) & ~listed)
             store.overwrite_partitions(name, kept.unionByName(batch))
         store.drop_partitions(name, [p for p in emptied if p not in touched])
     finally:

@@ -66,6 +66,7 @@ PAIRS = [
     (rollups.join_lookup, rollups.ENRICHED_VISITS_SQL),
     (rollups.bool_or_flags, rollups.ACCOUNT_FLAGS_SQL),
     (rollups.listagg_ordered, rollups.ORDERED_CITIES_SQL),
+    (quality.legacy_copy_repair, quality.LEGACY_CHANGES_SQL),
     (sets.stack_tables, sets.STACKED_HISTORY_SQL),
     (sets.union_all, sets.LABELLED_UNION_SQL),
     (sets.except_rows, sets.LEGACY_ONLY_ROWS_SQL),
