@@ -110,6 +110,15 @@ def _touched_delete_insert(
             store.drop(staged_name)
 
 
+def replace_partitions(store: TableStore, name: str, touched: Sequence[dict], rows: DataFrame) -> None:
+    """Put ``rows``, which may be read from the table itself, in place of the ``touched`` partitions; those left without rows go."""
+    parts = store.partition_columns(name)
+    seen = Observation("replaced_partitions")
+    store.overwrite_partitions(name, rows.observe(seen, F.collect_set(F.struct(*parts)).alias("written")))
+    written = [r.asDict() for r in seen.get["written"]]
+    store.drop_partitions(name, [v for v in touched if v not in written])
+
+
 def partition_files(store: TableStore, name: str) -> DataFrame:
     """The files of a partitioned table: its partition columns, ``file`` and ``written``, when it was last changed."""
     kept = [F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_modification_time").alias("written")]

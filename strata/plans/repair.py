@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.operators.digests import changed_rows, differing, row_changes
-from strata.plans.incremental import check_rewritten, in_partitions, partition_files
+from strata.plans.incremental import check_rewritten, in_partitions, partition_files, replace_partitions
 from strata.plans.store import TableStore, partition_values
 
 PART = "key_part"
@@ -47,11 +47,8 @@ def repair_copy(store: TableStore, name: str, original: DataFrame, part: Column,
 
     before_name, before = store.stage(partition_files(store, name), "files")
     try:
-        seen = Observation("repaired_parts")
         repaired = changed_rows(store.read(name).where(inside), changes, columns).withColumn(PART, part)
-        store.overwrite_partitions(name, repaired.observe(seen, F.collect_set(F.struct(PART)).alias("written")))
-        written = [r.asDict() for r in seen.get["written"]]
-        store.drop_partitions(name, [p for p in wrong if p not in written])
+        replace_partitions(store, name, wrong, repaired)
         allowed = store.spark.createDataFrame([(p[PART],) for p in wrong], f"{PART} long")
         check_rewritten(before, partition_files(store, name), allowed)
     finally:

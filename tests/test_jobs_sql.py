@@ -8,7 +8,7 @@ import os
 import duckdb
 import pytest
 
-from strata.jobs import accounts, columns, history, incremental, marts, models, quality, rollups, sets
+from strata.jobs import accounts, columns, history, incremental, marts, models, quality, rollups, sessions, sets
 
 PAIRS = [
     (models.visits_table_build, models.VISIT_MODEL_ROWS_SQL),
@@ -72,6 +72,7 @@ PAIRS = [
     (sets.except_rows, sets.LEGACY_ONLY_ROWS_SQL),
     (sets.intersect_rows, sets.SHARED_ROWS_SQL),
     (sets.preview_limit, sets.RECENT_LOADS_SQL),
+    (sessions.event_sessions_incremental, sessions.ALL_SESSIONS_SQL),
     (accounts.account_retention, accounts.COHORT_RETENTION_SQL),
     (accounts.account_month_refresh, accounts.ACCOUNT_MONTHS_SQL),
     (incremental.incremental_partitioned_delete_insert, incremental.REDATED_VISITS_SQL),
