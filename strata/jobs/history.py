@@ -11,6 +11,7 @@ from strata.jobs.common import Project, ntz
 from strata.operators import history as h
 from strata.plans.change_history import apply_changes, bucket_count
 from strata.plans.incremental import run_incremental
+from strata.plans.run_log import last_run
 from strata.plans.snapshot import apply_change_set, run_snapshot, snapshot_change_set
 
 HISTORY = "member_history"
@@ -133,6 +134,33 @@ def _daily(first: _dt.datetime, last: _dt.datetime) -> list[_dt.datetime]:
     return [first + _dt.timedelta(days=i) for i in range(days + 1)]
 
 
+#: When a change can first be seen: once it is both made and ingested.
+KNOWN_FROM = "if(updated_at is null OR ingested_at is null, null, greatest(updated_at, ingested_at))"
+
+
+def changed_members(changes: DataFrame, since: _dt.datetime | None, run_ts: _dt.datetime) -> DataFrame:
+    """Accounts with changes that became known after ``since``, up to ``run_ts``; ``changes`` are stored by the day of ``KNOWN_FROM``."""
+    new = f"source_day <= DATE'{run_ts.date()}' AND {KNOWN_FROM} <= timestamp_ntz'{run_ts}'"
+    if since:
+        new += f" AND source_day >= DATE'{since.date()}' AND {KNOWN_FROM} > timestamp_ntz'{since}'"
+    return changes.sparkSession.sql(f"SELECT DISTINCT account_id FROM {{changes}} WHERE {new}", changes=changes)
+
+
+def snapshot_changed_members(p: Project, changes: DataFrame, runs: list[_dt.datetime]) -> DataFrame:
+    """Hard-delete snapshots that each compare the members with changes since the last run in the stored history."""
+    for run in runs:
+        last = last_run(p.store, HISTORY, before=run)
+        changed = changed_members(changes, last, run)
+        if last:
+            # Ids of the time since the last run: few beside all changes and versions, which stay where they are.
+            changed = F.broadcast(changed)
+        theirs = changes.where(f"source_day <= DATE'{run.date()}'").join(changed, KEY, "left_semi")
+        out = run_snapshot(
+            p.store, HISTORY, members_at(theirs, run), KEY, TRACKED, run, strategy="timestamp", hard_deletes=True, changed=changed
+        )
+    return out
+
+
 def snapshot_daily_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily hard-delete snapshots from 2024-01-01 to 2024-07-01.
 
@@ -140,8 +168,9 @@ def snapshot_daily_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     the stored history alone.
     """
     p = Project(spark, data_dir, "snapshot_daily_runs")
-    _runs(p, _daily(_dt.datetime(2024, 1, 1), _dt.datetime(2024, 3, 31)), strategy="timestamp", hard_deletes=True)
-    return _runs(p, _daily(_dt.datetime(2024, 4, 1), _dt.datetime(2024, 7, 1)), strategy="timestamp", hard_deletes=True)
+    changes = p.read_by_day("member_changes", f"cast({KNOWN_FROM} as date)")
+    snapshot_changed_members(p, changes, _daily(_dt.datetime(2024, 1, 1), _dt.datetime(2024, 3, 31)))
+    return snapshot_changed_members(p, changes, _daily(_dt.datetime(2024, 4, 1), _dt.datetime(2024, 7, 1)))
 
 
 # Reference SQL (DuckDB dialect, source tables as views under their own names).

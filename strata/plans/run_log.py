@@ -30,14 +30,20 @@ def log_run(store: TableStore, name: str, batch: DataFrame, run_ts: _dt.datetime
     store.overwrite_partitions(name, rows)
 
 
+def last_run(store: TableStore, name: str, before: _dt.datetime | None = None) -> _dt.datetime | None:
+    """Time of the last run that wrote rows, of those before a time if one is given."""
+    names = store.list_partitions(name) if store.kind(name) == "table" else []
+    # Colons are escaped in partition names.
+    runs = (_dt.datetime.fromisoformat(n.split("=", 1)[1].replace("%3A", ":")) for n in names)
+    return max((r for r in runs if before is None or r < before), default=None)
+
+
 def high_water_mark(store: TableStore, name: str, column: str) -> object | None:
     """Largest stored value of a column that grows from run to run, read from the last run's partition alone."""
-    runs = store.list_partitions(name) if store.kind(name) == "table" else []
-    if not runs:
+    last = last_run(store, name)
+    if last is None:
         return None
-    # Times are written with escaped colons in partition names; their order is that of time.
-    last = max(runs).split("=", 1)[1].replace("%3A", ":")
-    newest = store.read(name).where(F.col(RUN) == F.lit(last).cast("timestamp_ntz"))
+    newest = store.read(name).where(F.col(RUN) == F.lit(str(last)).cast("timestamp_ntz"))
     return newest.agg(F.max(column)).first()[0]
 
 

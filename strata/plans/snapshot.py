@@ -8,6 +8,10 @@ therefore costs in proportion to the number of keys, not to the length of the
 history, and it commits all or nothing: a failed run leaves the history as it
 was, and re-running it is safe.
 
+Frequent runs over many keys can name the keys that may have changed since the
+last run. Their history is kept as a log of the versions that each run opened or
+closed (``strata.plans.run_log``), so a run writes in proportion to its changes.
+
 The run time is an argument, never read from the clock, so runs are
 reproducible and can be replayed.
 """
@@ -21,6 +25,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from strata.operators import history as h
+from strata.plans.run_log import RUN, current_rows, log_run
 from strata.plans.store import TableStore
 
 CLOSED_BY = "closed_by_run"
@@ -39,6 +44,8 @@ def history_schema_frame(source: DataFrame, tracked: Sequence[str]) -> DataFrame
 
 def read_history(store: TableStore, name: str) -> DataFrame:
     """All versions, without the partition column."""
+    if store.partition_columns(name) == [RUN]:
+        return current_rows(store, name, ["scd_id"])
     return store.read(name).drop(CLOSED_BY)
 
 
@@ -155,6 +162,20 @@ SELECT {", ".join(f"`{c}`" for c in [*columns, CLOSED_BY])} FROM {{stored}} WHER
 """
 
 
+def _logged_versions(store: TableStore, name: str, changed: DataFrame, key: Sequence[str], run_ts: _dt.datetime) -> DataFrame:
+    """Versions of the changed keys as they were before the run, with the run that closed each."""
+    log = store.read(name)
+    columns = ", ".join(f"`{c}`" for c in log.columns if c != RUN)
+    same = " AND ".join(f"l.`{k}` = k.`{k}`" for k in key)
+    sql = f"""
+SELECT {columns}, if(valid_to is null, null, {RUN}) AS {CLOSED_BY} FROM (
+  SELECT *, max({RUN}) OVER (PARTITION BY scd_id) AS newest
+  FROM {{log}} l LEFT SEMI JOIN {{changed}} k ON {same} WHERE {RUN} < timestamp_ntz'{run_ts}')
+WHERE {RUN} = newest
+"""
+    return store.spark.sql(sql, log=log, changed=changed)
+
+
 def run_snapshot(
     store: TableStore,
     name: str,
@@ -166,8 +187,22 @@ def run_snapshot(
     updated_at: str = "updated_at",
     check_cols: Sequence[str] | None = None,
     hard_deletes: bool = False,
+    changed: DataFrame | None = None,
 ) -> DataFrame:
-    """One snapshot run at ``run_ts``; returns the stored history."""
+    """One snapshot run at ``run_ts``; returns the stored history.
+
+    ``changed`` holds the distinct keys that may differ from the last run, and
+    ``source`` then only needs their rows. Give it in all runs of a table or in none.
+    """
+    if changed is not None:
+        if store.kind(name) == "table":
+            stored = _logged_versions(store, name, changed, key, run_ts)
+        else:
+            stored = history_schema_frame(source, tracked).withColumn(CLOSED_BY, F.lit(None).cast("timestamp_ntz"))
+        columns = [c for c in stored.columns if c != CLOSED_BY]
+        sql = _advance(key, columns, strategy, updated_at, check_cols or [], hard_deletes).replace("{run}", str(run_ts))
+        log_run(store, name, store.spark.sql(sql, source=source, stored=stored).drop(CLOSED_BY), run_ts)
+        return read_history(store, name)
     if store.kind(name) == "table":
         stored = store.read(name)
         columns = [c for c in stored.columns if c != CLOSED_BY]

@@ -60,3 +60,24 @@ def test_check_snapshot_stamps_run_time(spark, store):
         (1, "a", d(2024, 2, 1), d(2024, 3, 1), d(2024, 2, 1)), (1, "b", d(2024, 3, 1), None, d(2024, 3, 1)),
         (2, "x", d(2024, 2, 1), None, d(2024, 2, 1)),
     ], key=repr)
+
+
+def test_runs_over_changed_keys_keep_the_same_history(spark, store):
+    # Made-up records: 1 changes, 2 leaves and comes back, 3 never changes, 4 is late for its run.
+    day = lambda n: T0 + dt.timedelta(days=n)
+    feed = [(1, "a", day(0), "upsert"), (2, "b", day(0), "upsert"), (3, "c", day(0), "upsert"), (1, "d", day(2), "upsert"),
+            (2, "b", day(2), "delete"), (2, "e", day(3), "upsert")]
+    late = (4, "f", day(3), "upsert")
+    steps = [(1, feed), (2, feed), (3, feed), (3, [*feed, late])]
+    changed = {1: [1, 2, 3], 2: [1, 2], 3: [2, 4]}
+    for n, known in steps:
+        source = _source(spark, known, day(n))
+        keys = spark.createDataFrame([(k,) for k in changed[n]], "id int")
+        options = {"strategy": "timestamp", "hard_deletes": True}
+        whole = run_snapshot(store, "whole", source, ["id"], ["id", "name"], day(n), **options)
+        theirs = source.join(keys, "id", "left_semi")
+        logged = run_snapshot(store, "logged", theirs, ["id"], ["id", "name"], day(n), changed=keys, **options)
+        assert rows(logged, *whole.columns) == rows(whole)
+    assert logged.count() == 6
+    written = store.read("logged").where("id = 3").count()
+    assert written == 1
