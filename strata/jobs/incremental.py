@@ -235,14 +235,17 @@ def late_rows_lookback_overwrite(spark: SparkSession, data_dir: str) -> DataFram
 def daily_delete_insert_runs(p: Project, source: DataFrame, first: _dt.datetime, last: _dt.datetime) -> None:
     """One delete+insert run at each midnight from ``first`` to ``last``.
 
-    Each run takes the rows loaded since the stored table's newest one. All
-    state lives in that table, so a restarted job resumes where it left.
+    Each run takes the rows loaded since the stored table's newest one;
+    ``source`` is stored by the day of ``loaded_at``. All state lives in that
+    table, so a restarted job resumes where it left.
     """
     run = first
     while run <= last:
         mark = high_water_mark(p.store, TABLE, "loaded_at")
-        batch = source.where(F.col("loaded_at") < ntz(run))
-        log_run(p.store, TABLE, batch if mark is None else batch.where(F.col("loaded_at") > ntz(mark)), run)
+        batch = source.where((F.col("loaded_at") < ntz(run)) & (F.col("source_day") <= F.lit(run.date())))
+        if mark is not None:
+            batch = batch.where((F.col("loaded_at") > ntz(mark)) & (F.col("source_day") >= F.lit(mark.date())))
+        log_run(p.store, TABLE, batch.drop("source_day"), run)
         run += _dt.timedelta(days=1)
 
 
@@ -253,7 +256,7 @@ def incremental_daily_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     after the 2024-04-01 run and started again from the stored table.
     """
     p = Project(spark, data_dir, "incremental_daily_runs")
-    source = p.read("visits")
+    source = p.read_by_day("visits", "cast(loaded_at as date)")
     daily_delete_insert_runs(p, source, _dt.datetime(2024, 1, 2), _dt.datetime(2024, 4, 1))
     daily_delete_insert_runs(p, source, _dt.datetime(2024, 4, 2), _dt.datetime(2024, 9, 1))
     return current_rows(p.store, TABLE, ["visit_id"]).select(*VISIT_COLUMNS)
