@@ -212,23 +212,31 @@ def incremental_partitioned_delete_insert(spark: SparkSession, data_dir: str) ->
     return apply_redates(p)
 
 
-def late_rows_lookback_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild the last seven visit days every midnight by dynamic partition overwrite.
+def rebuild_recent_days(p: Project, source: DataFrame, first: _dt.datetime, last: _dt.datetime) -> None:
+    """At each midnight from ``first`` to ``last``, replace the seven days before it by their rows loaded so far.
 
-    Runs at each midnight from 2024-01-02 to 2024-07-01; each takes the rows of
-    the seven days before the run that were loaded before it.
+    ``source`` is stored by ``visit_day``, so a run reads those days alone.
     """
-    p = Project(spark, data_dir, "late_rows_lookback_overwrite")
-    cols = ["visit_id", "account_id", "last_visit_date", "loaded_at", "channel", "amount"]
-    source = _with_day(p.read("visits").select(*cols))
-    run = _dt.datetime(2024, 1, 2)
-    while run <= _dt.datetime(2024, 7, 1):
+    run = first
+    while run <= last:
         start = (run - _dt.timedelta(days=7)).date()
         batch = source.where(
             (F.col("visit_day") >= F.lit(start)) & (F.col("visit_day") < F.lit(run.date())) & (F.col("loaded_at") < ntz(run))
         )
         run_incremental(p.store, TABLE, batch, strategy="insert_overwrite", partition_by="visit_day")
         run += _dt.timedelta(days=1)
+
+
+def late_rows_lookback_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild the last seven visit days every midnight by dynamic partition overwrite.
+
+    Runs at each midnight from 2024-01-02 to 2024-07-01; each takes the rows of
+    the seven days before the run that were loaded before it.
+    """
+    p = Project(spark, data_dir, "late_rows_lookback_overwrite")
+    cols = ["visit_id", "account_id", "last_visit_date", "loaded_at", "channel", "amount"]
+    source = p.read_by_day("visits", "cast(last_visit_date as date)", cols).withColumnRenamed("source_day", "visit_day")
+    rebuild_recent_days(p, source, _dt.datetime(2024, 1, 2), _dt.datetime(2024, 7, 1))
     return p.store.read(TABLE)
 
 
