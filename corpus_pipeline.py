@@ -33,11 +33,13 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
     If several rows have that id, one of them stays. Documents without an id stay.
     """
-    groups = simhash.near_duplicates(docs, shingle=4, distance=4).where("doc_id = component_id")
-    rows = saved(groups.groupBy("doc_id").agg(F.count("*").alias("n")), "kept")
-    once = docs.join(rows.where("n = 1"), "doc_id", "left_semi")
-    repeated = docs.join(rows.where("n > 1"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return once.unionByName(repeated).unionByName(docs.where("doc_id is null")).select(docs.columns)
+    groups = simhash.near_duplicates(docs, shingle=4, distance=4)
+    # Only ids that need a change are joined with the texts: they are few beside the documents that stay.
+    changed = groups.groupBy("doc_id").agg(F.count_if(F.col("doc_id") == F.col("component_id")).alias("n")).where("n <> 1")
+    changed = saved(changed, "not_kept_as_is")
+    as_is = docs.join(changed, "doc_id", "left_anti")
+    repeated = docs.join(changed.where("n > 1"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return as_is.unionByName(repeated).select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -44,3 +44,13 @@ def test_no_documents(spark, no_documents, tmp_path):
     no_documents.select(COLUMNS).write.parquet(f"{tmp_path}/documents.parquet")
     spark.createDataFrame([], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
+
+
+def test_only_ids_of_dropped_copies_are_joined_with_texts(spark, monkeypatch):
+    stored, saved = {}, corpus_pipeline.saved
+    monkeypatch.setattr(corpus_pipeline, "saved", lambda df, label: stored.setdefault(label, saved(df, label)))
+    # Made-up texts; the last is a copy.
+    texts = ["one two three four five", "red green blue black white", "north south east west up", "one two three four five"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert sorted(r.doc_id for r in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()) == [0, 1, 2]
+    assert [[r.doc_id for r in table.collect()] for table in stored.values()] == [[3]]
