@@ -9,7 +9,7 @@ from tests.conftest import rows
 from strata.plans.incremental import run_incremental
 from strata.plans.materialize import view_under_contract
 from strata.plans.schema import ContractError
-from strata.sources.copy import CopyOptions, copy_into, copy_new_files
+from strata.sources.copy import CopyOptions, copy_into, copy_new_files, file_lines, matched_files
 from strata.sources.delimited import read_lines
 from strata.sources.external import ExternalSource, SourceColumn
 from strata.sources.files import copy_files
@@ -37,6 +37,37 @@ def test_each_file_loads_once(store, tmp_path):
     assert store.read("loaded__files").count() == 3
 
 
+def test_only_new_files_of_a_folder_are_read(spark, store, tmp_path):
+    inner = tmp_path / "day=1"
+    inner.mkdir()
+
+    def run(month):
+        return rows(copy_new_files(store, "loaded", [f"{tmp_path}/*.csv"], SCHEMA, dt.date(2024, month, 1)), "id")
+
+    (tmp_path / "old it's.csv").write_text("id,name\n1,x\n")
+    (inner / "deeper.csv").write_text("id,name\n7,x\n")
+    assert run(1) == [(1,)]
+    # A loaded file that changes is not read again.
+    (tmp_path / "old it's.csv").write_text("id,name\n8,x\n")
+    (tmp_path / "new 100%.csv").write_text("id,name\n2,x\n")
+    assert run(2) == [(1,), (2,)]
+    assert [(7,)] == rows(copy_new_files(store, "inner", [f"{tmp_path}/day*"], SCHEMA, dt.date(2024, 1, 1)), "id")
+    both = matched_files(spark, [f"{tmp_path}/*.csv", f"{tmp_path}/*/*.csv"]).collect()
+    assert file_lines(spark, both).where("line_no = 2").count() == 3
+
+
+def test_many_files_are_listed_by_folder(spark, tmp_path):
+    for i in range(40):
+        (tmp_path / f"{i}.csv").write_text("id,name\n")
+    # Spark lists paths by a job, with a task for each, once they are more than 32.
+    spark.sparkContext.setJobGroup("listing", "")
+    files = matched_files(spark, [f"{tmp_path}/*.csv"])
+    jobs = spark.sparkContext.statusTracker().getJobIdsForGroup("listing")
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert files.count() == 40
+    assert len(jobs) == 0
+
+
 def test_run_that_ended_before_its_record_loads_nothing_twice(store, tmp_path):
     (tmp_path / "a.csv").write_text("id,name\n1,x\n")
     for _ in range(2):
