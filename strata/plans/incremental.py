@@ -71,6 +71,7 @@ def _touched_delete_insert(
     keys: Sequence[str],
     predicates: str | Column | Sequence[str | Column] | None,
     stage_batch: bool = True,
+    touched: Sequence[dict] | None = None,
 ) -> None:
     """Delete+insert that rewrites only the partitions it touches.
 
@@ -88,13 +89,14 @@ def _touched_delete_insert(
         staged_name, batch = store.stage(batch, "batch")
     try:
         target = store.read(name)
-        searched, candidates = target, partitions_holding(store, name, batch, keys)
-        if candidates is not None:
-            found = partition_values(candidates, parts)
-            searched = target.where(in_partitions(parts, found)) if found else target.limit(0)
-        matched = ops.rows_to_replace(searched, batch, keys, predicates)
-        touched_df = batch.select(*parts).unionByName(matched.select(*parts)).distinct()
-        touched = partition_values(touched_df, parts)
+        if touched is None:
+            searched, candidates = target, partitions_holding(store, name, batch, keys)
+            if candidates is not None:
+                found = partition_values(candidates, parts)
+                searched = target.where(in_partitions(parts, found)) if found else target.limit(0)
+            matched = ops.rows_to_replace(searched, batch, keys, predicates)
+            touched_df = batch.select(*parts).unionByName(matched.select(*parts)).distinct()
+            touched = partition_values(touched_df, parts)
         if not touched:
             return
         inside = target.where(in_partitions(parts, touched))
@@ -177,6 +179,7 @@ def run_incremental(
     on_schema_change: str = "fail",
     stage_batch: bool = True,
     contract: Sequence[ContractColumn | tuple] | None = None,
+    touched: Sequence[dict] | None = None,
 ) -> DataFrame:
     """Apply one incremental run of ``model`` to the table ``name``; return the table.
 
@@ -184,6 +187,8 @@ def run_incremental(
     table first; turn it off only when the batch does not read the target.
     With a ``contract``, every run's names, types and not-null columns are
     checked, and a batch that breaks it leaves the table as it was.
+    ``touched`` gives a partitioned delete+insert the partitions of the batch and
+    of all rows that it replaces, if they are known, so that it needn't look for them.
     """
     strategy = check_strategy(strategy)
     if on_schema_change not in ("fail", "append_new_columns"):
@@ -207,7 +212,7 @@ def run_incremental(
         store.append(name, model)
     elif strategy == "delete+insert":
         if store.partition_columns(name):
-            _touched_delete_insert(store, name, model, keys, predicates, stage_batch)
+            _touched_delete_insert(store, name, model, keys, predicates, stage_batch, touched)
         else:
             store.rewrite(name, ops.delete_insert(store.read(name), model, keys, predicates))
     elif strategy == "insert_overwrite":

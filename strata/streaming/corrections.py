@@ -55,7 +55,9 @@ def corrected_summary_stream(
                 signed = fresh.withColumn("sign", F.lit(1)).union(gone.withColumn("sign", F.lit(-1)))
                 after = summary_after(signed, groups, value, before).withColumn(UP_TO, F.lit(this))
                 store.build_table(summary, after)
-            run_incremental(store, latest, fresh, strategy="delete+insert", unique_key=key, stage_batch=False)
+            replaced = changed.where("__old is not null").select(F.col(f"__old.{groups[0]}"))
+            touched = partition_values(changed.select(groups[0]).union(replaced), [groups[0]])
+            run_incremental(store, latest, fresh, strategy="delete+insert", unique_key=key, stage_batch=False, touched=touched)
             used_up = partition_values(store.read(summary).where(exhausted()), [groups[0]])
             if used_up:
                 rows = store.read(latest).where(in_partitions([groups[0]], used_up))

@@ -70,4 +70,9 @@ def test_stream_counts_the_latest_versions_once(spark, store, tmp_path, monkeypa
         with pytest.raises(Exception):
             run()
     latest = {r[0]: r for r in first} | {r[0]: r for r in second[:2]}
-    assert shown(run(), "day", "g") == counted([r[2:] for r in latest.values()])
+    # The rows to replace are known by then, so they are not looked for again.
+    with monkeypatch.context() as known:
+        known.setattr("strata.plans.incremental.partitions_holding", lambda *a: 1 / 0)
+        assert shown(run(), "day", "g") == counted([r[2:] for r in latest.values()])
+    kept = ["id", "at", "day", "g", "v"]
+    assert rows(store.read("latest"), *kept) == sorted(latest.values(), key=repr)
